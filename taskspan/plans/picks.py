@@ -124,3 +124,21 @@ def top_frequent_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def notebook_rounded_features(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.rounded_notebook_features(enriched_picks(spark, folder))
+
+
+def clean_csv_roundtrip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the current picks as CSV into a new folder and read them back with the declared schema."""
+    from taskspan.sources.clean_table import read_clean_csv, write_clean_csv
+
+    path = output or new_work_dir(spark, "clean_csv")
+    write_clean_csv(current_picks(spark, folder), path)
+    return read_clean_csv(spark, path)
+
+
+def partitioned_clean_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the current picks partitioned by start year and month and read them back."""
+    from taskspan.sources.clean_table import read_partitioned, write_partitioned
+
+    path = output or new_work_dir(spark, "partitioned_picks")
+    write_partitioned(current_picks(spark, folder), path)
+    return read_partitioned(spark, path)
