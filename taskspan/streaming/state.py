@@ -1,0 +1,41 @@
+"""Keyed state tables kept current by micro-batches: merge by key, latest delivery wins.
+
+A state table is Parquet partitioned by a hash bucket of its key.  A merge
+reads only the buckets the batch touches, keeps the latest row per key over
+old and new rows, materialises that in the shared checkpoint folder and
+overwrites just those bucket partitions.  Merging is idempotent and order
+insensitive, so a replayed micro-batch changes nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from taskspan.operators.upsert import latest_per_key
+from taskspan.session import checkpoint_root
+
+BUCKET = "_bucket"
+
+
+def read_state(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def merge_latest(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], order: list[str],
+                 buckets: int = 64) -> list[int]:
+    """Merge ``updates`` into the state table at ``path``; returns the touched buckets."""
+    checkpoint_root(spark)
+    new = updates.withColumn(BUCKET, F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int"))
+    touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
+    if not touched:
+        return []
+    old = read_state(spark, path)
+    rows = new if old is None else new.unionByName(old.where(F.col(BUCKET).isin(touched)).select(*new.columns))
+    merged = latest_per_key(rows, keys, order).checkpoint(eager=True)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    return touched
