@@ -11,8 +11,9 @@ from taskspan.operators.cleaning import with_duration
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 CSV_OPTIONS = {"header": "true", "timestampNTZFormat": CSV_TIMESTAMP_FORMAT, "encoding": "UTF-8",
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "",
-               "emptyValue": '""'}
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "nullValue": "\\N"}
+# NULL is written as \N and an empty string as a quoted empty field, so the two stay apart
+WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
 
 STORED_FIELDS = [f for f in S.CLEAN_SCHEMA.fields if f.name not in (S.DIFF, S.DIFF_MICROS, S.TARGET)]
 STORED_SCHEMA = T.StructType(STORED_FIELDS)
@@ -23,9 +24,9 @@ def write_clean_csv(df: DataFrame, path: str) -> None:
 
     Durations are not stored: they are recomputed from the stamps on read, so
     the text never has to carry an interval.  Stamps keep microseconds; NULL
-    is an empty field and an empty string is written quoted, so both survive.
+    is written as ``\\N`` and an empty string as ``""``, so both survive.
     """
-    df.select(*[f.name for f in STORED_FIELDS]).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.select(*[f.name for f in STORED_FIELDS]).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
