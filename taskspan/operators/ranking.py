@@ -6,16 +6,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def head_tail_keys(keys: DataFrame, key: str, n: int = 10) -> DataFrame:
-    """The ``n`` lowest and ``n`` highest distinct keys (all of them if there are <= 2n).
+def head_tail_keys(keys: DataFrame, key: str, n: int = 10, groups: list[str] | None = None) -> DataFrame:
+    """The ``n`` lowest and ``n`` highest distinct keys per group (all of them if there are <= 2n).
 
-    Two distributed top-k scans (``TakeOrderedAndProject``); nothing is sorted
-    whole.
+    One distinct aggregation, then salted top-k rankings in both directions
+    over the distinct keys (the exchange is shared), so nothing is sorted
+    whole and a group with very many keys is still split across tasks.
     """
-    distinct = keys.select(key).where(F.col(key).isNotNull()).distinct()
-    low = distinct.orderBy(F.col(key).asc()).limit(n)
-    high = distinct.orderBy(F.col(key).desc()).limit(n)
-    return low.union(high).distinct()
+    groups = groups or []
+    distinct = keys.select(*groups, key).where(F.col(key).isNotNull()).distinct()
+    low = top_k_per_group(distinct, groups, [F.col(key).asc()], n, salt_on=[key]).drop("rank")
+    high = top_k_per_group(distinct, groups, [F.col(key).desc()], n, salt_on=[key]).drop("rank")
+    return low.unionByName(high).distinct()
 
 
 def drop_repeated_values(df: DataFrame, partition: list[str], key: str, value: str) -> DataFrame:
@@ -38,6 +40,13 @@ def top_k_per_group(df: DataFrame, groups: list[str], order: list[Column], k: in
     """
     salt_cols = [F.col(c) for c in (salt_on or [c for c in df.columns if c not in groups])]
     salted = df.withColumn("_salt", F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets)))
+    if not groups:
+        salted = salted.withColumn("_all", F.lit(0))
+        groups = ["_all"]
+        w1 = Window.partitionBy(*groups, "_salt").orderBy(*order)
+        first = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k).drop("_r", "_salt")
+        w2 = Window.partitionBy(*groups).orderBy(*order)
+        return first.withColumn("rank", F.row_number().over(w2)).where(F.col("rank") <= k).drop("_all")
     w1 = Window.partitionBy(*groups, "_salt").orderBy(*order)
     first = salted.withColumn("_r", F.row_number().over(w1)).where(F.col("_r") <= k).drop("_r", "_salt")
     w2 = Window.partitionBy(*groups).orderBy(*order)

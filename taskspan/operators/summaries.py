@@ -38,12 +38,7 @@ def _feature_values(df: DataFrame, columns: list[str], target: str) -> DataFrame
 
 
 def _head_tail_per_column(values: DataFrame, columns: list[str], n: int) -> DataFrame:
-    keys = None
-    for c in columns:
-        one = head_tail_keys(values.where(F.col("group_column") == c), "group_value", n) \
-            .withColumn("group_column", F.lit(c))
-        keys = one if keys is None else keys.unionByName(one)
-    return keys
+    return head_tail_keys(values, "group_value", n, groups=["group_column"])
 
 
 def group_median_head_tail(df: DataFrame, columns: list[str] | None = None, target: str = S.TARGET,
