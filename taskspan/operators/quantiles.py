@@ -13,7 +13,7 @@ operator here selects ranks from a range-partitioned sort instead:
    starting rank of each chunk with a window over the small chunk table;
 4. map each wanted rank (``floor`` and ``ceil`` of ``(n - 1) * p``) to the
    position of the row holding it and join those few rows back;
-5. interpolate ``lo + (hi - lo) * frac``.
+5. interpolate ``(1 - frac) * lo + frac * hi``, rounded once.
 
 One shuffle of the narrow projection (reused by the chunk statistics), no
 group held whole in memory, exact results.
@@ -27,6 +27,38 @@ from pyspark.sql import functions as F
 _V, _PID, _POS = "_q_value", "_q_pid", "_q_pos"
 
 
+_SPLIT = 134217729.0  # 2**27 + 1, Dekker's splitting constant for doubles
+
+
+def _with_split(df: DataFrame, a: str) -> DataFrame:
+    """``a == a_h + a_l`` with both halves holding at most 26 significant bits."""
+    df = df.withColumn("_c", F.lit(_SPLIT) * F.col(a))
+    df = df.withColumn(f"{a}_h", F.col("_c") - (F.col("_c") - F.col(a)))
+    return df.withColumn(f"{a}_l", F.col(a) - F.col(f"{a}_h")).drop("_c")
+
+
+def _interpolate(df: DataFrame, lo: str, hi: str, frac: str, out: str) -> DataFrame:
+    """``(1 - frac) * lo + frac * hi`` with the first product fused into the sum.
+
+    The product ``(1 - frac) * lo`` is kept exact as a sum of two doubles
+    (Dekker) and added to ``frac * hi`` with an exact two-sum, so the result is
+    rounded once as a fused multiply-add would round it.  Medians of
+    microsecond durations often sit exactly on a decimal tie, where a unit in
+    the last place decides how the value rounds.  Runs on the selected rank
+    rows only.
+    """
+    df = df.withColumns({"_a": F.lit(1.0) - F.col(frac), "_c2": F.col(frac) * F.col(hi)})
+    df = _with_split(_with_split(df, "_a"), lo)
+    df = df.withColumn("_p", F.col("_a") * F.col(lo))
+    df = df.withColumn("_pe", ((F.col("_a_h") * F.col(f"{lo}_h") - F.col("_p")) + F.col("_a_h") * F.col(f"{lo}_l")
+                               + F.col("_a_l") * F.col(f"{lo}_h")) + F.col("_a_l") * F.col(f"{lo}_l"))
+    df = df.withColumn("_s", F.col("_p") + F.col("_c2"))
+    df = df.withColumn("_bb", F.col("_s") - F.col("_p"))
+    df = df.withColumn("_t", (F.col("_p") - (F.col("_s") - F.col("_bb"))) + (F.col("_c2") - F.col("_bb")))
+    df = df.withColumn(out, F.col("_s") + (F.col("_t") + F.col("_pe")))
+    return df.drop("_a", "_c2", "_a_h", "_a_l", f"{lo}_h", f"{lo}_l", "_p", "_pe", "_s", "_bb", "_t")
+
+
 def group_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float], *,
                     count_name: str = "n", bounded_groups: bool = True,
                     partitions: int | None = None) -> DataFrame:
@@ -78,8 +110,8 @@ def group_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
         F.max(F.when(F.col("_k") == F.floor("_at"), F.col(_V))).alias("_lo"),
         F.max(F.when(F.col("_k") == F.ceil("_at"), F.col(_V))).alias("_hi"),
     )
-    interpolated = at_rank.withColumn(
-        "_val", F.col("_lo") + (F.col("_hi") - F.col("_lo")) * (F.col("_at") - F.floor("_at")))
+    frac = F.col("_at") - F.floor("_at")
+    interpolated = _interpolate(at_rank.withColumn("_frac", frac), "_lo", "_hi", "_frac", "_val")
     wide = interpolated.groupBy(*kcols).agg(
         F.first("_n").alias(count_name),
         *[F.max(F.when(F.col("_qname") == name, F.col("_val"))).alias(name) for name in probs],

@@ -38,3 +38,21 @@ def test_approx_quantile_rank_error(spark):
     df = spark.range(0, 10000).select((F.col("id") * 1.0).alias("v"), F.lit(1).alias("g"))
     r = approx_group_quantiles(df, ["g"], "v", {"m": 0.5}).first()
     assert abs(r["m"] - 5000) <= 0.001 * 10000 + 1
+
+
+def test_interpolation_rounds_like_duckdb(spark):
+    import duckdb
+
+    rng = np.random.default_rng(3)
+    rows = []
+    for g in range(300):
+        rows += [(g, float(x)) for x in np.round(rng.exponential(10, int(rng.integers(2, 40))), 6)]
+    pdf = pd.DataFrame(rows, columns=["g", "v"])
+    probs = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q90": 0.9, "q95": 0.95}
+    got = group_quantiles(spark.createDataFrame(pdf), ["g"], "v", probs).toPandas().set_index("g").sort_index()
+    con = duckdb.connect()
+    con.register("t", pdf)
+    sql = "select g, " + ", ".join(f"quantile_cont(v, {p}) as {k}" for k, p in probs.items()) + " from t group by g"
+    exp = con.execute(sql).df().set_index("g").sort_index()
+    for k in probs:
+        assert (got[k].values == exp[k].values).all(), k
