@@ -62,3 +62,39 @@ def with_one_row_left(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Like :func:`with_one_row`, keeping ``df``'s rows when ``one_row`` is empty."""
     return df.withColumn("_one", F.lit(1)).join(F.broadcast(one_row.withColumn("_one", F.lit(1))), "_one", "left") \
         .drop("_one")
+
+
+MAX_GROUP_ROWS = 2_000_000
+
+
+def row_number_within(df: DataFrame, keys: list[str], order: list[str], name: str = "row_number",
+                      max_group_rows: int = MAX_GROUP_ROWS, partitions: int | None = None) -> DataFrame:
+    """Number rows 1, 2, ... within each key by ``order`` (ascending), splitting very large groups.
+
+    Groups of at most ``max_group_rows`` rows are numbered by an ordinary
+    window.  Larger (hot) groups, whose number is bounded by
+    rows / ``max_group_rows``, are range-partitioned on (keys, order) so that
+    each is spread over many tasks; every task numbers its sorted run, and a
+    small table of per-(partition, key) counts turns local positions into
+    positions within the group.  ``order`` must make rows distinct within a
+    key for the numbering to be deterministic.
+    """
+    spark = df.sparkSession
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
+    hot = sizes.where(F.col("_size") > max_group_rows).select(*keys)
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() for c in order])
+    normal = df.join(F.broadcast(hot), keys, "left_anti").withColumn(name, F.row_number().over(w).cast("long"))
+
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sort_cols = [F.col(k).asc() for k in keys] + [F.col(c).asc() for c in order]
+    big = df.join(F.broadcast(hot), keys, "left_semi")
+    ordered = (big.repartitionByRange(n_parts, *sort_cols).sortWithinPartitions(*sort_cols)
+               .withColumn("_pid", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id()))
+    chunks = ordered.groupBy("_pid", *keys).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.withColumn("_start", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
+    # one row per (partition, hot key): at most partitions + hot keys rows
+    numbered = ordered.join(F.broadcast(chunks), ["_pid", *keys])
+    numbered = numbered.withColumn(name, (F.col("_start") + (F.col("_pos") - F.col("_first")) + 1).cast("long")) \
+        .drop("_pid", "_pos", "_first", "_start")
+    return normal.unionByName(numbered.select(*normal.columns))

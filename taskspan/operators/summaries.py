@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from taskspan import schema as S
 from taskspan.functions.durations import duration_micros, month_start, round_half_even, truncate_to_long
 from taskspan.operators.quantiles import group_quantiles
-from taskspan.operators.ranking import drop_repeated_values, head_tail_keys, with_one_row, with_one_row_left
+from taskspan.operators.ranking import (drop_repeated_values, head_tail_keys, row_number_within, with_one_row,
+                                        with_one_row_left)
 
 HEAD_TAIL = 10
 DEFAULT_MEDIAN_COLUMNS = [S.QUANTITY, S.TOUR_ID, S.VOLUME, S.WEIGHT, S.PRODUCT, S.SLOT]
@@ -245,14 +246,14 @@ def monthly_duration_by_box_type(df: DataFrame, target: str = S.TARGET) -> DataF
 def pick_sequence_in_order(df: DataFrame) -> DataFrame:
     """Number each order's picks by start time (ties by pick id); masked orders get -1.
 
-    Masked orders (-1) form one huge group and are kept out of the window.
+    Masked orders (-1) form one huge group and are kept out of the numbering;
+    an order that is very large on its own is split across tasks.
     """
     masked = df.where(F.col(S.ORDER_ID) == -1).select(S.PICK_ID, S.ORDER_ID, F.lit(-1).cast("long")
                                                       .alias("pick_id_serial_number"))
-    w = Window.partitionBy(S.ORDER_ID).orderBy(F.col(S.START).asc(), F.col(S.PICK_ID).asc())
-    real = df.where(F.col(S.ORDER_ID) != -1).select(S.PICK_ID, S.ORDER_ID,
-                                                    F.row_number().over(w).cast("long").alias("pick_id_serial_number"))
-    return real.unionByName(masked)
+    real = df.where(F.col(S.ORDER_ID) != -1).select(S.PICK_ID, S.ORDER_ID, S.START)
+    numbered = row_number_within(real, [S.ORDER_ID], [S.START, S.PICK_ID], "pick_id_serial_number")
+    return numbered.select(S.PICK_ID, S.ORDER_ID, "pick_id_serial_number").unionByName(masked)
 
 
 def top_frequent_ids(df: DataFrame, k: int = 100) -> DataFrame:
