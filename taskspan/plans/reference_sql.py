@@ -211,3 +211,112 @@ QUERIES = {
     "mape": MAPE,
     "medape": MEDAPE,
 }
+
+MONTHLY_DURATION_BY_BOX_TYPE = PREFIX + """
+SELECT CAST(date_trunc('month', pick_start_date) AS DATE) AS month, box_type, count(*) AS n_picks,
+       avg(pick_diff_seconds) AS mean_seconds, median(pick_diff_seconds) AS median_seconds
+FROM cur WHERE box_type IS NOT NULL GROUP BY 1, 2
+"""
+
+DISTINCT_PICK_DATES = PREFIX + """
+, d AS (SELECT CAST(pick_start_date AS DATE) AS day, count(*) AS n_picks FROM enr GROUP BY 1)
+SELECT day, CAST(row_number() OVER (ORDER BY day) AS INTEGER) AS day_index, n_picks FROM d
+"""
+
+DURATION_DENSITY_BY_DAY = PREFIX + """
+SELECT CAST(pick_start_date AS DATE) AS day, CAST(floor(pick_diff_seconds / 10.0) AS BIGINT) AS band,
+       CAST(floor(pick_diff_seconds / 10.0) AS BIGINT) * 10.0 AS band_lo, count(*) AS n_picks
+FROM enr GROUP BY 1, 2
+"""
+
+TOUR_SUMMARY = PREFIX + """
+, t AS (SELECT tour_id, count(*) AS n_picks, count(DISTINCT los_order_id) AS n_orders, min(pick_start_date) AS first_start,
+               max(pick_end_date) AS last_end, sum(pick_diff_seconds) AS busy_seconds
+        FROM cur WHERE tour_id IS NOT NULL GROUP BY 1)
+SELECT tour_id, n_picks, n_orders, first_start, last_end,
+       (epoch_us(last_end) - epoch_us(first_start)) / 1000000.0 AS span_seconds, busy_seconds,
+       busy_seconds / nullif((epoch_us(last_end) - epoch_us(first_start)) / 1000000.0, 0) AS busy_share
+FROM t
+"""
+
+ORDER_SUMMARY = PREFIX + """
+SELECT los_order_id, count(*) AS n_picks, count(DISTINCT art_id) AS n_articles, sum(to_pick) AS total_quantity,
+       sum(weight * to_pick) AS total_weight, min(pick_start_date) AS first_start, max(pick_end_date) AS last_end,
+       sum(pick_diff_seconds) AS busy_seconds
+FROM cur WHERE los_order_id IS NOT NULL GROUP BY 1
+"""
+
+SLOWEST_PICKS = PREFIX + """
+SELECT CAST(row_number() OVER (ORDER BY pick_diff_seconds DESC, los_pick_id) AS INTEGER) AS rank, los_pick_id,
+       pick_diff_seconds, box_type, to_pick, tour_id, pick_start_date
+FROM enr QUALIFY rank <= 100
+"""
+
+SEGMENT_CATEGORY_SHARES = PREFIX + """
+, c AS (SELECT box_position_on_cart AS segment, box_type AS category, count(*) AS n FROM enr
+        WHERE box_type IS NOT NULL AND box_position_on_cart IS NOT NULL GROUP BY 1, 2)
+SELECT segment, category, n, CAST(sum(n) OVER (PARTITION BY segment) AS BIGINT) AS segment_total,
+       100.0 * n / sum(n) OVER (PARTITION BY segment) AS percent,
+       CAST(row_number() OVER (PARTITION BY segment ORDER BY n DESC, category) AS INTEGER) AS rank
+FROM c
+"""
+
+ARTICLE_DURATION_PROFILE = PREFIX + """
+SELECT art_id, count(*) AS n_picks, median(pick_diff_seconds) AS median_seconds,
+       quantile_cont(pick_diff_seconds, 0.9) AS p90_seconds, avg(to_pick) AS mean_to_pick
+FROM y WHERE art_id IS NOT NULL GROUP BY 1 HAVING count(*) > 50
+"""
+
+FORECAST_ERROR_BY_BOX_TYPE = PREFIX + _PAIRS + """
+SELECT model_version, box_type, count(*) AS n_pairs, 100.0 * avg(abs((t - p) / t)) AS mape,
+       100.0 * median(abs((t - p) / t)) AS medape, avg(p - t) AS bias
+FROM pairs WHERE t <> 0 AND box_type IS NOT NULL GROUP BY 1, 2
+"""
+
+DUPLICATE_DELIVERY_REPORT = """
+SELECT los_pick_id, count(*) AS deliveries,
+       count(DISTINCT (los_order_id, art_id, to_pick, weight, volume, tour_id, box_position_on_cart, box_type,
+                       pick_start_date, pick_end_date, unnamed_11, source_file, exported_at)) AS distinct_rows,
+       count(DISTINCT source_file) AS files, min(exported_at) AS first_exported_at, max(exported_at) AS last_exported_at
+FROM pick_log GROUP BY 1 HAVING count(*) > 1
+"""
+
+DURATION_BUCKET_COUNTS = PREFIX + """
+, m AS (SELECT floor(max(pick_diff_seconds) / 10) * 10 AS top FROM enr),
+e AS (SELECT unnest([0.0, 2.0, 3.0, 4.0, 6.0, 9.0, 13.0, 20.0, 60.0, 600.0]) AS hi
+      UNION ALL SELECT top FROM m WHERE top > 600),
+b AS (SELECT CAST(row_number() OVER (ORDER BY hi) - 1 AS INTEGER) AS bucket, lag(hi) OVER (ORDER BY hi) AS lo, hi FROM e)
+SELECT b.bucket, b.lo, b.hi, count(enr.pick_diff_seconds) AS n_picks
+FROM b LEFT JOIN enr ON enr.pick_diff_seconds > b.lo AND enr.pick_diff_seconds <= b.hi
+WHERE b.bucket >= 1 GROUP BY 1, 2, 3
+"""
+
+HISTOGRAM_EQUAL_BINS = PREFIX + """
+, r AS (SELECT CASE WHEN min(pick_diff_seconds) = max(pick_diff_seconds) THEN min(pick_diff_seconds) - 0.5
+                    ELSE min(pick_diff_seconds) END AS lo,
+               CASE WHEN min(pick_diff_seconds) = max(pick_diff_seconds) THEN max(pick_diff_seconds) + 0.5
+                    ELSE max(pick_diff_seconds) END AS hi
+        FROM enr HAVING count(pick_diff_seconds) > 0),
+s AS (SELECT lo, hi, (hi - lo) / 10.0 AS s FROM r),
+bins AS (SELECT CAST(unnest(range(1, 11)) AS INTEGER) AS bin, lo, s FROM s),
+c AS (SELECT CAST(least(10, floor((pick_diff_seconds - s.lo) / s.s) + 1) AS INTEGER) AS bin, count(*) AS n
+      FROM enr, s WHERE pick_diff_seconds IS NOT NULL GROUP BY 1)
+SELECT bins.bin, bins.lo + (bins.bin - 1) * bins.s AS bin_lo, bins.lo + bins.bin * bins.s AS bin_hi,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS n
+FROM bins LEFT JOIN c ON bins.bin = c.bin
+"""
+
+QUERIES.update({
+    "monthly_duration_by_box_type": MONTHLY_DURATION_BY_BOX_TYPE,
+    "distinct_pick_dates": DISTINCT_PICK_DATES,
+    "duration_density_by_day": DURATION_DENSITY_BY_DAY,
+    "tour_summary": TOUR_SUMMARY,
+    "order_summary": ORDER_SUMMARY,
+    "slowest_picks": SLOWEST_PICKS,
+    "segment_category_shares": SEGMENT_CATEGORY_SHARES,
+    "article_duration_profile": ARTICLE_DURATION_PROFILE,
+    "forecast_error_by_box_type": FORECAST_ERROR_BY_BOX_TYPE,
+    "duplicate_delivery_report": DUPLICATE_DELIVERY_REPORT,
+    "duration_bucket_counts": DURATION_BUCKET_COUNTS,
+    "histogram_equal_bins": HISTOGRAM_EQUAL_BINS,
+})
