@@ -23,7 +23,7 @@ def key_counts(df: DataFrame, key: str, name: str) -> DataFrame:
 
 
 def attach_frequencies(df: DataFrame) -> DataFrame:
-    """Attach order, article and tour row counts in the sequence the study uses.
+    """Attach order, article and tour row counts in sequence.
 
     Order counts are taken over rows with an order id; article counts over
     those rows that also have an article id; tour counts over rows with all
@@ -61,7 +61,7 @@ def enrich_picks(df: DataFrame, **thresholds) -> DataFrame:
     return out.select(*(S.CLEAN_COLUMNS + [S.ORDER_COUNT, S.ARTICLE_COUNT, S.TOUR_COUNT, S.PRODUCT] + extra))
 
 
-def rounded_notebook_features(df: DataFrame) -> DataFrame:
+def rounded_volume_weight_features(df: DataFrame) -> DataFrame:
     """Volume and weight rounded half to even and their product recomputed from them."""
     v, w = round_half_even(S.VOLUME), round_half_even(S.WEIGHT)
     return df.select(S.PICK_ID, v.alias(S.VOLUME), w.alias(S.WEIGHT), round_half_even(v * w).alias(S.PRODUCT))

@@ -1,4 +1,4 @@
-"""Keyed summaries of pick durations: the tables behind the study's charts and reports."""
+"""Keyed summaries of pick durations: the tables behind charts and reports."""
 
 from __future__ import annotations
 

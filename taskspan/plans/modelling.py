@@ -124,8 +124,8 @@ def duration_model_train_score(spark: SparkSession, folder: str) -> DataFrame:
     return _store(spark, train_and_score(spark, folder), "duration_model")
 
 
-def duration_model_notebook_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The notebook's variant: fractions 0.7 and 0.7, zero-filled nulls, pooled accuracy at five margins."""
+def duration_model_long_window(spark: SparkSession, folder: str) -> DataFrame:
+    """The long-window variant: fractions 0.7 and 0.7, zero-filled nulls, pooled accuracy at five margins."""
     run = train_and_score(spark, folder, fractions=(0.7, 0.7), fill_nulls=True, metric="banded_accuracy_pooled",
                           margins=(1.0, 1.5, 2.0, 3.0, 5.0))
-    return _store(spark, run, "duration_model_notebook")
+    return _store(spark, run, "duration_model_long_window")

@@ -122,8 +122,8 @@ def top_frequent_ids(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.top_frequent_ids(enriched_picks(spark, folder))
 
 
-def notebook_rounded_features(spark: SparkSession, folder: str) -> DataFrame:
-    return enrich.rounded_notebook_features(enriched_picks(spark, folder))
+def rounded_model_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    return enrich.rounded_volume_weight_features(enriched_picks(spark, folder))
 
 
 def clean_csv_roundtrip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
