@@ -320,3 +320,158 @@ QUERIES.update({
     "duration_bucket_counts": DURATION_BUCKET_COUNTS,
     "histogram_equal_bins": HISTOGRAM_EQUAL_BINS,
 })
+
+_CLEAN_COLS = """los_pick_id, los_order_id, art_id, to_pick, weight, volume, tour_id, box_position_on_cart, box_type,
+       pick_start_date, pick_end_date,
+       to_microseconds(epoch_us(pick_end_date) - epoch_us(pick_start_date)) AS pick_diff,
+       (epoch_us(pick_end_date) - epoch_us(pick_start_date)) % 1000000 AS pick_diff_microseconds,
+       pick_diff_seconds, source_file, exported_at"""
+
+INGEST_PICK_LOG = f"""
+WITH parsed AS (
+  SELECT {COLS}, {_parse('pick_start_date')} AS pick_start_date, {_parse('pick_end_date')} AS pick_end_date,
+         source_file, exported_at
+  FROM pick_log
+), cur AS (
+  SELECT *, (epoch_us(pick_end_date) - epoch_us(pick_start_date)) / 1000000.0 AS pick_diff_seconds
+  FROM parsed
+  WHERE pick_start_date >= TIMESTAMP '2001-01-01' AND pick_end_date >= TIMESTAMP '2001-01-01'
+    AND epoch_us(pick_end_date) - epoch_us(pick_start_date) BETWEEN 0 AND 86399999999
+)
+SELECT {_CLEAN_COLS} FROM cur
+"""
+
+UPSERT_REEXPORTED_PICKS = PREFIX + f"SELECT {_CLEAN_COLS} FROM cur"
+
+PARTITIONED_CLEAN_TABLE = PREFIX + f"""
+SELECT {_CLEAN_COLS}, CAST(year(pick_start_date) AS INTEGER) AS start_year,
+       CAST(month(pick_start_date) AS INTEGER) AS start_month
+FROM cur
+"""
+
+ENRICH_PICKS_2020 = PREFIX + """
+SELECT enr.los_pick_id, enr.los_order_id, enr.art_id, enr.to_pick, enr.weight, enr.volume, enr.tour_id,
+       enr.box_position_on_cart, enr.box_type, enr.pick_start_date, enr.pick_end_date,
+       to_microseconds(epoch_us(enr.pick_end_date) - epoch_us(enr.pick_start_date)) AS pick_diff,
+       (epoch_us(enr.pick_end_date) - epoch_us(enr.pick_start_date)) % 1000000 AS pick_diff_microseconds,
+       enr.pick_diff_seconds, enr.pick_amount_in_order, enr.art_amount, enr.tour_amount, enr.volume_weight_product,
+       cur.source_file, cur.exported_at
+FROM enr JOIN cur ON enr.los_pick_id = cur.los_pick_id
+"""
+
+NOTEBOOK_ROUNDED_FEATURES = PREFIX + """
+SELECT los_pick_id, round_even(volume, 0) AS volume, round_even(weight, 0) AS weight,
+       round_even(round_even(volume, 0) * round_even(weight, 0), 0) AS volume_weight_product
+FROM enr
+"""
+
+HISTOGRAM_EDGES = PREFIX + """
+, r AS (SELECT min(pick_diff_seconds) AS lo, max(pick_diff_seconds) AS hi FROM enr HAVING count(pick_diff_seconds) > 0)
+SELECT CAST(i AS INTEGER) AS i, lo + i * 1.0 AS edge
+FROM r, (SELECT unnest(range(0, CAST(floor((SELECT hi - lo FROM r) / 1.0) AS BIGINT) + 2)) AS i)
+"""
+
+HISTOGRAM_FIXED_WIDTH = PREFIX + """
+, r AS (SELECT min(pick_diff_seconds) AS lo, max(pick_diff_seconds) AS hi FROM enr HAVING count(pick_diff_seconds) > 0),
+bins AS (SELECT CAST(unnest(range(0, CAST(floor((SELECT hi - lo FROM r) / 1.0) AS BIGINT) + 1)) AS INTEGER) AS bin),
+c AS (SELECT CAST(floor((pick_diff_seconds - r.lo) / 1.0) AS INTEGER) AS bin, count(*) AS n FROM enr, r
+      WHERE pick_diff_seconds IS NOT NULL GROUP BY 1)
+SELECT bins.bin, r.lo + bins.bin * 1.0 AS lo, r.lo + (bins.bin + 1) * 1.0 AS hi, CAST(coalesce(c.n, 0) AS BIGINT) AS n
+FROM bins CROSS JOIN r LEFT JOIN c ON bins.bin = c.bin
+"""
+
+LATEST_FORECASTS = """
+SELECT los_pick_id, model_version, forecast_id, predicted_seconds, created_at FROM pick_forecasts
+QUALIFY row_number() OVER (PARTITION BY los_pick_id, model_version ORDER BY created_at DESC, forecast_id DESC) = 1
+"""
+
+LATE_DELIVERIES_BY_MONTH = f"""
+WITH p AS (SELECT los_pick_id, exported_at, {_parse('pick_start_date')} AS s FROM pick_log),
+rep AS (SELECT los_pick_id FROM pick_log GROUP BY 1 HAVING count(*) > 1),
+q AS (SELECT p.*, (epoch_us(exported_at) - epoch_us(s)) / 3600000000.0 AS lag_hours,
+             rep.los_pick_id IS NOT NULL AS repeated
+      FROM p LEFT JOIN rep ON p.los_pick_id = rep.los_pick_id WHERE s >= TIMESTAMP '2001-01-01')
+SELECT CAST(date_trunc('month', s) AS DATE) AS month, count(*) AS n_rows, count(*) FILTER (WHERE lag_hours > 48) AS n_late,
+       max(lag_hours) AS max_lag_hours, count(*) FILTER (WHERE repeated) AS n_redelivered
+FROM q GROUP BY 1
+"""
+
+PICK_SEQUENCE_IN_ORDER = PREFIX + """
+SELECT los_pick_id, los_order_id,
+       CASE WHEN los_order_id = -1 THEN -1
+            ELSE row_number() OVER (PARTITION BY los_order_id ORDER BY pick_start_date, los_pick_id) END
+         AS pick_id_serial_number
+FROM enr
+"""
+
+TOP_FREQUENT_IDS = PREFIX + """
+, ta AS (SELECT art_id FROM (SELECT art_id, min(art_amount) AS s FROM enr GROUP BY 1) ORDER BY s DESC, art_id LIMIT 100),
+tt AS (SELECT tour_id FROM (SELECT tour_id, min(tour_amount) AS s FROM enr GROUP BY 1) ORDER BY s DESC, tour_id LIMIT 100)
+SELECT los_pick_id, CASE WHEN art_id IN (SELECT art_id FROM ta) THEN art_id ELSE -1 END AS top_art_id,
+       CASE WHEN tour_id IN (SELECT tour_id FROM tt) THEN tour_id ELSE -1 END AS top_tour_id
+FROM enr
+"""
+
+CHRONOLOGICAL_SPLIT = PREFIX + """
+, d AS (SELECT DISTINCT CAST(pick_start_date AS DATE) AS day FROM enr),
+r AS (SELECT day, row_number() OVER (ORDER BY day) AS idx, count(*) OVER () AS n FROM d)
+SELECT enr.los_pick_id, r.day,
+       CASE WHEN r.idx <= CAST(floor(floor(CAST(r.n AS DOUBLE) * 0.5) * 0.5) AS BIGINT) THEN 'train' ELSE 'test' END AS split
+FROM enr JOIN r ON CAST(enr.pick_start_date AS DATE) = r.day
+"""
+
+GROUP_MEDIAN_HEAD_TAIL = PREFIX + """
+, v AS (
+  SELECT 'to_pick' AS group_column, CAST(to_pick AS DOUBLE) AS group_value, pick_diff_seconds AS t FROM enr
+  UNION ALL SELECT 'tour_id', CAST(tour_id AS DOUBLE), pick_diff_seconds FROM enr
+  UNION ALL SELECT 'volume', round_even(volume, 0), pick_diff_seconds FROM enr
+  UNION ALL SELECT 'weight', round_even(weight, 0), pick_diff_seconds FROM enr
+  UNION ALL SELECT 'volume_weight_product', volume_weight_product, pick_diff_seconds FROM enr
+  UNION ALL SELECT 'box_position_on_cart', box_position_on_cart, pick_diff_seconds FROM enr
+), g AS (SELECT group_column, group_value, count(*) AS n_picks, median(t) AS median_seconds
+         FROM v WHERE group_value IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY group_column ORDER BY group_value) AS rk,
+             count(*) OVER (PARTITION BY group_column) AS cnt FROM g),
+k AS (SELECT * FROM r WHERE cnt <= 20 OR rk <= 10 OR rk > cnt - 10)
+SELECT group_column, group_value, n_picks, median_seconds FROM k
+QUALIFY row_number() OVER (PARTITION BY group_column, median_seconds ORDER BY group_value) = 1
+"""
+
+_CORR = PREFIX + """
+, lv AS (SELECT DISTINCT box_type AS level FROM enr WHERE box_type IS NOT NULL),
+f AS (
+  SELECT 'to_pick' AS feature, corr(to_pick, pick_diff_seconds) AS c FROM enr
+  UNION ALL SELECT 'weight', corr(weight, pick_diff_seconds) FROM enr
+  UNION ALL SELECT 'volume', corr(volume, pick_diff_seconds) FROM enr
+  UNION ALL SELECT 'tour_id', corr(CAST(tour_id AS DOUBLE), pick_diff_seconds) FROM enr
+  UNION ALL SELECT 'art_id', corr(CAST(art_id AS DOUBLE), pick_diff_seconds) FROM enr
+  UNION ALL SELECT 'box_position_on_cart', corr(box_position_on_cart, pick_diff_seconds) FROM enr
+  UNION ALL SELECT 'pick_diff_seconds', CASE WHEN count(pick_diff_seconds) >= 2 AND stddev_pop(pick_diff_seconds) > 0 THEN 1.0 END FROM enr
+  UNION ALL SELECT 'box_type_' || lv.level,
+                   corr(CASE WHEN enr.box_type IS NOT DISTINCT FROM lv.level THEN 1.0 ELSE 0.0 END, enr.pick_diff_seconds)
+            FROM lv, enr GROUP BY lv.level
+), g AS (SELECT feature, CASE WHEN isnan(c) THEN NULL ELSE {value} END AS corr FROM f)
+SELECT feature, corr, CAST(row_number() OVER (ORDER BY corr DESC NULLS LAST, feature) AS INTEGER) AS rank FROM g
+"""
+
+TARGET_CORR_ABS = _CORR.replace("{value}", "abs(c)")
+TARGET_CORR_SIGNED = _CORR.replace("{value}", "c")
+
+QUERIES.update({
+    "ingest_pick_log": INGEST_PICK_LOG,
+    "upsert_reexported_picks": UPSERT_REEXPORTED_PICKS,
+    "clean_csv_roundtrip": UPSERT_REEXPORTED_PICKS,
+    "partitioned_clean_table": PARTITIONED_CLEAN_TABLE,
+    "enrich_picks_2020": ENRICH_PICKS_2020,
+    "notebook_rounded_features": NOTEBOOK_ROUNDED_FEATURES,
+    "histogram_edges": HISTOGRAM_EDGES,
+    "histogram_fixed_width": HISTOGRAM_FIXED_WIDTH,
+    "latest_forecasts": LATEST_FORECASTS,
+    "late_deliveries_by_month": LATE_DELIVERIES_BY_MONTH,
+    "pick_sequence_in_order": PICK_SEQUENCE_IN_ORDER,
+    "top_frequent_ids": TOP_FREQUENT_IDS,
+    "chronological_split": CHRONOLOGICAL_SPLIT,
+    "group_median_head_tail": GROUP_MEDIAN_HEAD_TAIL,
+    "target_corr_abs": TARGET_CORR_ABS,
+    "target_corr_signed": TARGET_CORR_SIGNED,
+})
