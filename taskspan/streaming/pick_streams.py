@@ -87,10 +87,18 @@ def hourly_stats_stream(spark: SparkSession, source: str, schema, state: str, st
             return
         current = current_from_state(spark, state).where(F.to_date(S.START).isin(affected))
         out = hourly_box_stats(current).withColumn("_day", F.to_date("hour_start"))
+        # one marker row per touched day, so a day whose picks all disappeared is still rewritten
+        markers = spark.createDataFrame([(d,) for d in affected], "_day date")
+        out = out.unionByName(markers, allowMissingColumns=True)
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_day").parquet(stats)
     return upsert_stream(spark, source, schema, state, checkpoint, max_files, available_now, after_merge=refresh)
 
 
+def read_hourly_stats(spark: SparkSession, stats: str) -> DataFrame:
+    """The hourly stats kept by :func:`hourly_stats_stream`, without the per-day marker rows."""
+    return spark.read.parquet(stats).where(F.col("hour_start").isNotNull()).drop("_day")
+
+
 def long_pick_alerts_stream(spark: SparkSession, source: str, schema, alerts: str, checkpoint: str,
                             threshold: float = 600.0, max_files: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
