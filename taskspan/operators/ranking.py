@@ -15,6 +15,11 @@ def head_tail_keys(keys: DataFrame, key: str, n: int = 10, groups: list[str] | N
     """
     groups = groups or []
     distinct = keys.select(*groups, key).where(F.col(key).isNotNull()).distinct()
+    if not groups:
+        # one key column: two distributed top-n scans (TakeOrderedAndProject) over the distinct keys
+        low = distinct.orderBy(F.col(key).asc()).limit(n)
+        high = distinct.orderBy(F.col(key).desc()).limit(n)
+        return low.unionByName(high).distinct()
     low = top_k_per_group(distinct, groups, [F.col(key).asc()], n, salt_on=[key]).drop("rank")
     high = top_k_per_group(distinct, groups, [F.col(key).desc()], n, salt_on=[key]).drop("rank")
     return low.unionByName(high).distinct()
