@@ -269,3 +269,39 @@ def top_frequent_ids(df: DataFrame, k: int = 100) -> DataFrame:
     return out.select(S.PICK_ID,
                       F.when(F.col(f"_top_{S.ARTICLE_ID}"), F.col(S.ARTICLE_ID)).otherwise(minus).alias("top_art_id"),
                       F.when(F.col(f"_top_{S.TOUR_ID}"), F.col(S.TOUR_ID)).otherwise(minus).alias("top_tour_id"))
+
+
+APPROX_ACCURACY = 10_000
+DISTINCT_RSD = 0.01
+
+
+def approx_median_by_category(df: DataFrame, category: str = S.BOX_TYPE, target: str = S.TARGET,
+                              n: int = HEAD_TAIL, accuracy: int = APPROX_ACCURACY) -> DataFrame:
+    """Approximate median per non-null category, head and tail by key, with exact counts.
+
+    Each group keeps a Greenwald-Khanna summary (rank error at most
+    n / accuracy); summaries are built per map task and merged, so memory does
+    not grow with a group's size.  The median is a value of the group.
+    """
+    rows = df.where(F.col(category).isNotNull())
+    keep = head_tail_keys(rows, category, n)
+    chosen = rows.join(F.broadcast(keep), category, "left_semi")
+    return chosen.groupBy(category).agg(
+        F.count(F.lit(1)).alias("n_picks"),
+        F.percentile_approx(F.col(target), 0.5, accuracy).alias("median_seconds"))
+
+
+def approx_quantile_table(df: DataFrame, column: str = S.TARGET, probs: tuple[float, ...] = (0.5,),
+                          accuracy: int = APPROX_ACCURACY) -> DataFrame:
+    """One row (q, value) per probability from a single summary; values rise with q."""
+    qs = [float(q) for q in probs]
+    agg = df.where(F.col(column).isNotNull()).agg(F.percentile_approx(F.col(column), qs, accuracy).alias("_v"))
+    rows = F.arrays_zip(F.array(*[F.lit(q) for q in qs]).alias("q"), F.col("_v").alias("value"))
+    return agg.where(F.col("_v").isNotNull()).select(F.inline(rows))
+
+
+def approx_distinct_by_day(df: DataFrame, key: str = S.ARTICLE_ID, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Exact rows and approximate distinct keys per start day (HyperLogLog++, relative std error ``rsd``)."""
+    rows = df.where(F.col(key).isNotNull())
+    return rows.groupBy(F.to_date(S.START).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_picks"), F.approx_count_distinct(key, rsd).alias("approx_articles"))

@@ -142,3 +142,21 @@ def partitioned_clean_table(spark: SparkSession, folder: str, output: str | None
     path = output or new_work_dir(spark, "partitioned_picks")
     write_partitioned(current_picks(spark, folder), path)
     return read_partitioned(spark, path)
+
+
+APPROX_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
+
+
+def approx_median_by_box_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Median pick time per box type from mergeable quantile summaries (no equal-median dropping)."""
+    return summaries.approx_median_by_category(enriched_picks(spark, folder), S.BOX_TYPE)
+
+
+def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Pick time quantiles of all 2020 picks in one bounded-memory aggregation pass."""
+    return summaries.approx_quantile_table(enriched_picks(spark, folder), S.TARGET, APPROX_QUANTILES)
+
+
+def approx_distinct_articles_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct articles per start day from HyperLogLog++ sketches."""
+    return summaries.approx_distinct_by_day(current_picks(spark, folder), S.ARTICLE_ID)
