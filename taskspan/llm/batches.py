@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +24,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], text_column: str = "text",
     A single longer text forms a block of its own, so texts are never cut.
     """
     for batch in batches:
-        sizes = pa.compute.binary_length(batch.column(text_column)).fill_null(0).to_pylist()
+        sizes = pc.binary_length(batch.column(text_column)).fill_null(0).to_pylist()
         first, held = 0, 0
         for row, size in enumerate(sizes):
             if held and held + size > block_chars:
