@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskspan.llm import byte_bpe
+from taskspan.llm import byte_bpe, toxicity
+from taskspan.llm.batches import id_remainder
 from taskspan.tables import read_table
 
 
@@ -27,3 +28,17 @@ def byte_bpe_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None
     encoded = byte_bpe.encode_texts(read_table(spark, folder, "documents"), ranks)
     return byte_bpe.decode_ids(encoded, ranks).select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity.
+
+    The model learns from labelled documents of three id classes out of four;
+    ``held_out`` marks the fourth.  One row per document: ``doc_id``,
+    ``held_out``, ``score`` and ``predicted`` (1 from a score of 0.3 on).
+    """
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model = toxicity.fit(toxicity.labelled_sample(documents, labels.where(id_remainder("doc_id", 4) != 2)))
+    scored = toxicity.score(documents.select("doc_id", "text"), model, score_column="score")
+    return scored.select("doc_id", (id_remainder("doc_id", 4) == 2).alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
