@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskspan.llm import byte_bpe, toxicity
+from taskspan.llm import byte_bpe, language_id, toxicity
 from taskspan.llm.batches import id_remainder
 from taskspan.tables import read_table
 
@@ -42,3 +42,17 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score(documents.select("doc_id", "text"), model, score_column="score")
     return scored.select("doc_id", (id_remainder("doc_id", 4) == 2).alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of every document.
+
+    The models learn from documents of four id classes out of five;
+    ``held_out`` marks the fifth.  One row per document: ``doc_id``,
+    ``held_out``, ``lang_pred`` (``und`` without letters), ``score``, and
+    ``accepted``, whether the score reaches the calibrated limit.
+    """
+    documents = read_table(spark, folder, "documents")
+    models = language_id.fit(documents.where(id_remainder("doc_id", 5) != 0))
+    return language_id.identify(documents, models).select(
+        "doc_id", (id_remainder("doc_id", 5) == 0).alias("held_out"), F.col("language").alias("lang_pred"), "score", "accepted")
