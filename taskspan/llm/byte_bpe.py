@@ -11,10 +11,7 @@ the ids that merging it alone, lowest rank first, would give.
 from __future__ import annotations
 
 import base64
-import re
-from collections import ChainMap
 from collections.abc import Iterable, Iterator
-from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +19,10 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from taskspan.llm.batches import text_blocks
+from taskspan.llm.word_cache import WordCache
 
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Encoded words that a worker remembers; later words are encoded again in each block.
-REMEMBERED_WORDS = 400_000
 
 ENCODED_SCHEMA = "doc_id long, n_tokens long, token_ids binary"
 DECODED_SCHEMA = ENCODED_SCHEMA + ", decoded binary"
@@ -132,32 +128,17 @@ def merge_alone(piece: bytes, ranks: dict[bytes, int]) -> bytes:
     return np.array([ranks[part] for part in parts], "<u4").tobytes()
 
 
-# Cuts a text before every space that a non-space follows.  No piece of the split
-# pattern reaches across such a place, so the parts can be encoded each on its own.
-cut_at_spaces = re.compile(r"(?= \S)").split
+def word_encoder(ranks: dict[bytes, int]) -> WordCache:
+    """Encodes texts with the split pattern and the ranks."""
+    replay, split = MergeReplay(ranks), regex.compile(SPLIT_PATTERN).findall
 
+    def encode_words(words: list[str]) -> list[bytes]:
+        cut = [split(word) for word in words]
+        pieces = list({piece for found in cut for piece in found})
+        ids = dict(zip(pieces, replay.encode([piece.encode() for piece in pieces])))
+        return [b"".join([ids[piece] for piece in found]) for found in cut]
 
-class Encoder:
-    """Encodes blocks of texts; remembers the ids of the words that it met first."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self.replay, self.split, self.known = MergeReplay(ranks), regex.compile(SPLIT_PATTERN).findall, {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [cut_at_spaces(text) for text in texts]
-        words: set[str] = set()
-        for parts in cut:
-            words.update(filterfalse(self.known.__contains__, parts))
-        pieces = {word: self.split(word) for word in words}
-        distinct = list({piece for found in pieces.values() for piece in found})
-        ids = dict(zip(distinct, self.replay.encode([piece.encode() for piece in distinct])))
-        fresh = {word: b"".join([ids[piece] for piece in found]) for word, found in pieces.items()}
-        if len(self.known) < REMEMBERED_WORDS:
-            self.known |= fresh
-            fresh = {}
-        ids_of = ChainMap(self.known, fresh).__getitem__ if fresh else self.known.__getitem__
-        return [b"".join(map(ids_of, parts)) for parts in cut]
+    return WordCache(encode_words)
 
 
 def encode_texts(frame: DataFrame, rank_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -172,7 +153,7 @@ def encode_texts(frame: DataFrame, rank_path: str, id_column: str = "doc_id", te
     ranks = frame.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(ranks.value)
+        encoder = word_encoder(ranks.value)
         for rows, texts in text_blocks(batches):
             ids = encoder.encode(texts)
             yield pa.RecordBatch.from_arrays(

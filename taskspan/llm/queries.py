@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import zlib
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskspan.llm import byte_bpe, language_id, toxicity
+from taskspan.llm import byte_bpe, inner_products, language_id, token_files, toxicity
 from taskspan.llm.batches import id_remainder
+from taskspan.session import checkpoint_root, new_work_dir
 from taskspan.tables import read_table
 
 
@@ -56,3 +60,38 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     models = language_id.fit(documents.where(id_remainder("doc_id", 5) != 0))
     return language_id.identify(documents, models).select(
         "doc_id", (id_remainder("doc_id", 5) == 0).alias("held_out"), F.col("language").alias("lang_pred"), "score", "accepted")
+
+
+def token_file_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write the ids of all documents to Arrow files, read them back, and return digests.
+
+    One row per document, in the files' order: ``doc_id``, ``start`` (ids of all
+    documents before it), ``n_tokens`` with the end id, and ``ids_crc32`` over
+    its ids as little-endian unsigned 32-bit integers.
+    """
+    index = token_files.write_token_files(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json", tokenizer_dir),
+                                          new_work_dir(spark, "token-files"), end_id=2)
+
+    def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            where = zip(*(batch.column(name).to_pylist() for name in ("file", "position", "n_tokens")))
+            crc = [zlib.crc32(token_files.read_ids(*place).astype("<u4").tobytes()) for place in where]
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in ("doc_id", "start", "n_tokens")), pa.array(crc, pa.int64())],
+                                             ["doc_id", "start", "n_tokens", "ids_crc32"])
+
+    return token_files.with_global_start(index).mapInArrow(check, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def best_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth embedding with all others.
+
+    Components are first turned into ``floor(64 * x)``.  Vectors that are null
+    or hold a null or non-finite component take no part.  Columns: ``query_id``, ``rank``,
+    ``vec_id``, ``score``.
+    """
+    checkpoint_root(spark)
+    usable = F.col("embedding").isNotNull() & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = (read_table(spark, folder, "embeddings").where(F.coalesce(usable, F.lit(False)))
+               .select(F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("long").alias("vec_id"),
+                       F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("vector")).checkpoint())
+    return inner_products.top_inner_products(vectors, vectors.where("vec_id % 20 = 0"))
