@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskspan.llm import byte_bpe, inner_products, language_id, token_files, toxicity
+from taskspan.llm import byte_bpe, html_extraction, inner_products, labelled_pages, language_id, personal_data, token_files, toxicity
 from taskspan.llm.batches import id_remainder
 from taskspan.session import checkpoint_root, new_work_dir
 from taskspan.tables import read_table
@@ -95,3 +95,30 @@ def best_inner_products(spark: SparkSession, folder: str) -> DataFrame:
                .select(F.monotonically_increasing_id().alias("row"), F.col("vec_id").cast("long").alias("vec_id"),
                        F.transform("embedding", lambda x: F.floor(x.cast("double") * 64)).alias("vector")).checkpoint())
     return inner_products.top_inner_products(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page: ``page_id``, ``url``, ``text`` and ``n_chars``, its code points."""
+    field = html_extraction.fit(labelled_pages.pages())
+    return html_extraction.extract(read_table(spark, folder, "pages"), field).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def sample_by_id(documents: DataFrame, most_rows: int) -> DataFrame:
+    """At most ``most_rows`` ids, chosen by a hash, with their rows."""
+    ids = documents.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
+    return documents.join(F.broadcast(ids), "doc_id")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document.
+
+    One row per document: ``doc_id``, the counts ``n_email``, ``n_ip``, ``n_card`` and
+    ``n_phone`` of the strict formats, ``base_sha256`` over their spans, and
+    ``spans``, which has the spans that the trees add too.
+    """
+    checkpoint_root(spark)
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.find(documents, personal_data.fit(sample_by_id(documents, 20_000)))
+    counts = [personal_data.count_kind("strict", kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.spans_as_text(F.col("strict")), 256).alias("base_sha256"),
+                        personal_data.spans_as_text(F.col("spans")).alias("spans"))
