@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskspan.llm import byte_bpe, html_extraction, inner_products, labelled_pages, language_id, personal_data, token_files, toxicity
+from taskspan.llm import (byte_bpe, html_extraction, inner_products, jaccard_join, labelled_pages, language_id, personal_data, token_files,
+                          toxicity)
 from taskspan.llm.batches import id_remainder
 from taskspan.session import checkpoint_root, new_work_dir
 from taskspan.tables import read_table
@@ -122,3 +123,9 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [personal_data.count_kind("strict", kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(personal_data.spans_as_text(F.col("strict")), 256).alias("base_sha256"),
                         personal_data.spans_as_text(F.col("spans")).alias("spans"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with similar 5-word shingles: ``doc_id``, ``n_shingles``, ``component_id``."""
+    checkpoint_root(spark)
+    return jaccard_join.similar_groups(read_table(spark, folder, "documents"))
