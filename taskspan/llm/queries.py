@@ -10,8 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskspan.llm import (byte_bpe, html_extraction, inner_products, jaccard_join, labelled_pages, language_id, personal_data, token_files,
-                          toxicity)
+from taskspan.llm import (byte_bpe, decontamination, html_extraction, inner_products, jaccard_join, labelled_pages, language_id, language_model,
+                          personal_data, token_files, toxicity)
 from taskspan.llm.batches import id_remainder
 from taskspan.session import checkpoint_root, new_work_dir
 from taskspan.tables import read_table
@@ -129,3 +129,20 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with similar 5-word shingles: ``doc_id``, ``n_shingles``, ``component_id``."""
     checkpoint_root(spark)
     return jaccard_join.similar_groups(read_table(spark, folder, "documents"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of every document under a model of nine id classes out of ten.
+
+    Columns: ``doc_id``, ``held_out`` (the tenth class), ``n_tokens``,
+    ``n_known``, ``train_tokens``, ``base_score``, ``score``.
+    """
+    checkpoint_root(spark)
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", (id_remainder("doc_id", 10) == 0).alias("held_out"))
+    scored = language_model.score(documents, trains="not held_out")
+    return scored.select("doc_id", (id_remainder("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark passage: ``doc_id``, ``item_id``, ``similarity``, ``first_word``, ``n_words``."""
+    return decontamination.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

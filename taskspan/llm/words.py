@@ -32,21 +32,25 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return (pd.util.hash_array(different)[codes] if len(flat) else np.zeros(0, np.uint64)), lengths
 
 
+def sequence_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash for the ``size`` words that begin at each position."""
+    sequences = np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
+    for at in range(size):
+        sequences += mix(hashes[at:at + len(sequences)] + np.uint64(at)) * _MULTIPLIERS[at % 5]
+    return mix(sequences)
+
+
 def shingle_sets(texts: list[str], size: int = 5) -> list[np.ndarray]:
     """Sorted hashes of the different ``size``-word shingles of each text.
 
     A text with fewer words has one shingle, its whole sequence; one without words has none.
     """
     hashes, lengths = word_hashes(texts)
-    sequences = np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
-    for at in range(size):
-        sequences += mix(hashes[at:at + len(sequences)] + np.uint64(at)) * _MULTIPLIERS[at % 5]
-    sequences, sets, end = mix(sequences), [], 0
+    sequences, sets, end = sequence_hashes(hashes, size), [], 0
     for length in lengths.tolist():
         start, end = end, end + length
         if length >= size:
             sets.append(np.unique(sequences[start:end - size + 1]))
         else:
-            short = sum((int(mix(hashes[start + at:start + at + 1] + np.uint64(at))[0]) * (at + 3) for at in range(length)), length)
-            sets.append(np.array([short % 2**64] if length else [], np.uint64))
+            sets.append(sequence_hashes(hashes[start:end], length) + np.uint64(length) if length else np.zeros(0, np.uint64))
     return sets
