@@ -26,7 +26,11 @@ RADIUS = 15
 ITEMS_PER_BLOCK = 20_000
 SCHEMA = "doc_id long, item_id long, similarity double, first_word long, n_words long"
 # ASCII punctuation counts as white space, so that marks put around words don't hide a passage.
-_PLAIN = str.maketrans({mark: " " for mark in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"})
+_MARKS = str.maketrans({mark: " " for mark in "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"})
+
+
+def _plain(text: str) -> str:
+    return text.lower().translate(_MARKS)
 
 
 def fingerprint(words: np.ndarray) -> int:
@@ -58,7 +62,7 @@ class Passages:
     """One block of benchmark passages, ready to be looked for."""
 
     def __init__(self, ids: list[int], texts: list[str], threshold: float):
-        hashes, lengths = word_hashes([text.translate(_PLAIN) for text in texts])
+        hashes, lengths = word_hashes([_plain(text) for text in texts])
         ends = np.cumsum(lengths)
         words = [hashes[end - length:end] for end, length in zip(ends, lengths)]
         used = [number for number, found in enumerate(words) if len(found)]
@@ -94,7 +98,7 @@ class Passages:
 
     def find(self, texts: list[str]) -> list[dict[int, tuple[float, int, int]]]:
         """For each text the passages that it has: similarity, first word and number of words of the best window."""
-        hashes, lengths = word_hashes([text.translate(_PLAIN) for text in texts])
+        hashes, lengths = word_hashes([_plain(text) for text in texts])
         ends = np.cumsum(lengths)
         found: list[dict[int, tuple[float, int, int]]] = [{} for _ in texts]
         windows = set()
