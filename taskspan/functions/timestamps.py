@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 
 
-_DATE_PART = r"^[0-9]+-[0-9]+-[0-9]+-[^-]*$"
-_FULL_STAMP = r"^[0-9]+-[0-9]+-[0-9]+-[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$"
+_DATE_PART = r"^[0-9]+-[0-9]+-[0-9]+-[^-]*\z"
+_FULL_STAMP = r"^[0-9]+-[0-9]+-[0-9]+-[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+\z"
 
 
 def parse_dotted_timestamp(text: Column | str) -> Column:

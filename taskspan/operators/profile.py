@@ -45,7 +45,7 @@ def profile_columns(df: DataFrame, exclude: list[str] | None = None) -> DataFram
     present = F.col("value_num").isNotNull() | F.col("value_text").isNotNull()
     n = F.count(v)
     g1 = F.skewness(v)
-    adjusted = F.when((n >= 3) & ~F.isnan(g1), g1 * F.sqrt(n * (n - 1)) / (n - 2))
+    adjusted = F.when((n >= 3) & ~F.isnan(g1), g1 * F.sqrt(n.cast("double") * (n - 1)) / (n - 2))
     std = F.stddev_samp(v)
     stats = cells.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(~present).alias("n_missing"),

@@ -15,8 +15,8 @@ operator here selects ranks from a range-partitioned sort instead:
    position of the row holding it and join those few rows back;
 5. interpolate ``(1 - frac) * lo + frac * hi``, rounded once.
 
-One shuffle of the narrow projection (reused by the chunk statistics), no
-group held whole in memory, exact results.
+One shuffle of the narrow projection, stored in the checkpoint folder for both
+uses; no group held whole in memory, exact results.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taskspan.session import checkpoint_root
+
 _V, _PID, _POS = "_q_value", "_q_pid", "_q_pos"
 
 
@@ -87,6 +89,9 @@ def group_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str,
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
     )
+    # Stored, because a second evaluation may draw other range boundaries and so other positions.
+    checkpoint_root(spark)
+    ordered = ordered.checkpoint()
     chunks = ordered.groupBy(_PID, *kcols).agg(F.min(_POS).alias("_first"), F.count(F.lit(1)).alias("_c"))
     by_group = Window.partitionBy(*kcols)
     before = by_group.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from taskspan.session import checkpoint_root
+
 
 def head_tail_keys(keys: DataFrame, key: str, n: int = 10, groups: list[str] | None = None) -> DataFrame:
     """The ``n`` lowest and ``n`` highest distinct keys per group (all of them if there are <= 2n).
@@ -69,37 +71,29 @@ def with_one_row_left(df: DataFrame, one_row: DataFrame) -> DataFrame:
         .drop("_one")
 
 
-MAX_GROUP_ROWS = 2_000_000
-
-
 def row_number_within(df: DataFrame, keys: list[str], order: list[str], name: str = "row_number",
-                      max_group_rows: int = MAX_GROUP_ROWS, partitions: int | None = None) -> DataFrame:
-    """Number rows 1, 2, ... within each key by ``order`` (ascending), splitting very large groups.
-
-    Groups of at most ``max_group_rows`` rows are numbered by an ordinary
-    window.  Larger (hot) groups, whose number is bounded by
-    rows / ``max_group_rows``, are range-partitioned on (keys, order) so that
-    each is spread over many tasks; every task numbers its sorted run, and a
-    small table of per-(partition, key) counts turns local positions into
-    positions within the group.  ``order`` must make rows distinct within a
-    key for the numbering to be deterministic.
+                      partitions: int | None = None) -> DataFrame:
+    """Number rows 1, 2, ... within each key by ``order`` (ascending), however many rows a key has.
+
+    Rows are range-partitioned on (keys, order), so a large key is spread over
+    many tasks, and stored once.  Each run of a key within a partition is numbered on its own;
+    runs that continue a key from earlier partitions, at most one per
+    partition, then start after the rows before them.  ``order`` must make rows distinct
+    within a key for the numbering to be deterministic.
     """
     spark = df.sparkSession
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_size"))
-    hot = sizes.where(F.col("_size") > max_group_rows).select(*keys)
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() for c in order])
-    normal = df.join(F.broadcast(hot), keys, "left_anti").withColumn(name, F.row_number().over(w).cast("long"))
-
+    checkpoint_root(spark)
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(k).asc() for k in keys] + [F.col(c).asc() for c in order]
-    big = df.join(F.broadcast(hot), keys, "left_semi")
-    ordered = (big.repartitionByRange(n_parts, *sort_cols).sortWithinPartitions(*sort_cols)
-               .withColumn("_pid", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id()))
-    chunks = ordered.groupBy("_pid", *keys).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_c"))
+    sort_cols = [F.col(c).asc() for c in [*keys, *order]]
+    ordered = (df.repartitionByRange(n_parts, *sort_cols).sortWithinPartitions(*sort_cols)
+               .withColumn("_pid", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id()).checkpoint())
     before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumn("_start", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
-    # one row per (partition, hot key): at most partitions + hot keys rows
-    numbered = ordered.join(F.broadcast(chunks), ["_pid", *keys])
-    numbered = numbered.withColumn(name, (F.col("_start") + (F.col("_pos") - F.col("_first")) + 1).cast("long")) \
-        .drop("_pid", "_pos", "_first", "_start")
-    return normal.unionByName(numbered.select(*normal.columns))
+    runs = ordered.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_rows"))
+    continued = (runs.withColumn("_start", F.sum("_rows").over(before)).where("_start > 0")
+                 .select(F.col("_pid").alias("_run_pid"), F.col("_start"), *[F.col(k).alias(f"_run_{k}") for k in keys]))
+    same = F.col("_pid") == F.col("_run_pid")
+    for key in keys:
+        same = same & F.col(key).eqNullSafe(F.col(f"_run_{key}"))
+    local = F.row_number().over(Window.partitionBy("_pid", *keys).orderBy("_pos"))
+    numbered = ordered.withColumn("_local", local).join(F.broadcast(continued), same, "left")
+    return numbered.select(*df.columns, (F.coalesce("_start", F.lit(0)) + F.col("_local")).cast("long").alias(name))

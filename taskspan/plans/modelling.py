@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taskspan import schema as S
@@ -99,7 +99,8 @@ def train_and_score(spark: SparkSession, folder: str, fractions: tuple[float, ..
     model = M.fit_forest(split.where(F.col("split") == "train"), len(names), settings)
     preds = M.predict_seconds(model, split.where(F.col("split") == "test"), len(names))
     pairs = preds.select(F.col("truth").alias(metrics.T_COL), F.col("prediction").alias(metrics.P_COL))
-    scores = metrics.score_sweep(pairs, [], metric, margins)
+    # Every row tells how many test rows were scored, also where zero truths take no part.
+    scores = metrics.score_sweep(pairs, [], metric, margins).withColumn("n_pairs", F.max("n_pairs").over(Window.partitionBy()))
     return ModelRun(model, names, preds, scores)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,19 +19,35 @@ STORED_FIELDS = [f for f in S.CLEAN_SCHEMA.fields if f.name not in (S.DIFF, S.DI
 STORED_SCHEMA = T.StructType(STORED_FIELDS)
 
 
+# Written in place of characters that end a line or could be taken for the null mark.
+ESCAPES = {"%": "%25", "\n": "%0A", "\r": "%0D", "\\": "%5C"}
+_TEXTS = [f.name for f in STORED_FIELDS if f.dataType == T.StringType()]
+
+
+def _replaced(column: str, pairs: list[tuple[str, str]]) -> Column:
+    text = F.col(column)
+    for old, new in pairs:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def write_clean_csv(df: DataFrame, path: str) -> None:
     """Write the cleaned picks as comma-separated text with a header.
 
     Durations are not stored: they are recomputed from the stamps on read, so
     the text never has to carry an interval.  Stamps keep microseconds; NULL
-    is written as ``\\N`` and an empty string as ``""``, so both survive.
+    is written as ``\\N`` and an empty string as ``""``, so both survive.  Line
+    breaks, backslashes and percent signs in texts are percent-encoded.
     """
-    df.select(*[f.name for f in STORED_FIELDS]).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    encoded = df.withColumns({name: _replaced(name, list(ESCAPES.items())) for name in _TEXTS})
+    encoded.select(*[f.name for f in STORED_FIELDS]).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder written by :func:`write_clean_csv` with the declared schema and rebuild durations."""
     df = spark.read.schema(STORED_SCHEMA).options(mode="FAILFAST", **CSV_OPTIONS).csv(path)
+    back = [(code, mark) for mark, code in reversed(ESCAPES.items())]
+    df = df.withColumns({name: _replaced(name, back) for name in _TEXTS})
     return with_duration(df).select(*S.CLEAN_LOG_COLUMNS)
 
 

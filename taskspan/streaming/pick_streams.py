@@ -9,7 +9,7 @@ refresh of what depends on the touched keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -64,9 +64,14 @@ def upsert_stream(spark: SparkSession, source: str, schema, state: str, checkpoi
     return _start(_stream(spark, source, schema, max_files), merge, checkpoint, available_now)
 
 
+def _hour_of(stamp: str) -> Column:
+    """The stamp cut to its hour, whatever the session's time zone."""
+    return F.expr(f"{stamp} - make_dt_interval(0, 0, minute({stamp}), extract(second from {stamp}))")
+
+
 def hourly_box_stats(picks: DataFrame) -> DataFrame:
     rows = picks.where(F.col(S.BOX_TYPE).isNotNull())
-    return rows.groupBy(F.date_trunc("hour", S.START).cast("timestamp_ntz").alias("hour_start"), S.BOX_TYPE).agg(
+    return rows.groupBy(_hour_of(S.START).alias("hour_start"), S.BOX_TYPE).agg(
         F.count(F.lit(1)).alias("n_picks"), F.avg(S.TARGET).alias("mean_seconds"), F.max(S.TARGET).alias("max_seconds"))
 
 

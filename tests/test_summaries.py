@@ -59,7 +59,7 @@ def test_row_numbers_split_hot_groups(spark):
     # one hot key with most rows, many small keys, ties on the first order column
     df = spark.range(0, 3000).select(F.when(F.col("id") % 5 == 0, F.col("id") % 37).otherwise(F.lit(999)).alias("k"),
                                      (F.col("id") % 11).alias("t"), F.col("id").alias("pid"))
-    got = row_number_within(df, ["k"], ["t", "pid"], "rn", max_group_rows=50, partitions=7)
+    got = row_number_within(df, ["k"], ["t", "pid"], "rn", partitions=7)
     w = Window.partitionBy("k").orderBy("t", "pid")
     expected = df.withColumn("rn", F.row_number().over(w).cast("long"))
     assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())
