@@ -34,8 +34,8 @@ def id_type(vocabulary_size: int) -> np.dtype:
 
 
 @lru_cache(maxsize=2)
-def word_encoder(definition: str) -> WordCache:
-    """Encodes with a byte-level tokenizer of the tokenizers library; kept for a worker's later tasks.
+def word_encoder(definition: str) -> tuple[WordCache, np.dtype]:
+    """Encodes with a byte-level tokenizer of the tokenizers library, and the type of its ids; kept for a worker's later tasks.
 
     Special tokens that a text spells out are ordinary text.
     """
@@ -53,7 +53,7 @@ def word_encoder(definition: str) -> WordCache:
             encoded += [packed[start:end] for start, end in zip([0, *ends[:-1].tolist()], ends.tolist())]
         return encoded
 
-    return WordCache(encode_words)
+    return WordCache(encode_words, most_words=1_000_000), kind
 
 
 class SequenceFile:
@@ -106,8 +106,7 @@ def write_token_files(frame: DataFrame, tokenizer_path: str, folder: str, end_id
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, output, part = word_encoder(definition.value), None, TaskContext.get().partitionId()
-        kind = id_type(Tokenizer.from_str(definition.value).get_vocab_size())
+        (encoder, kind), output, part = word_encoder(definition.value), None, TaskContext.get().partitionId()
         end, uri = np.array([end_id], kind).tobytes(), f"{folder}/ids-{part:06d}-{uuid.uuid4().hex}.arrow"
         for rows, texts in text_blocks(batches):
             output = output or SequenceFile(uri, kind, sequence_length)
