@@ -73,11 +73,6 @@ def clean_picks(df: DataFrame) -> DataFrame:
     return with_duration(parsed).select(*clean_columns(df))
 
 
-def clean_parsed_picks(df: DataFrame) -> DataFrame:
-    """Like :func:`clean_picks` for rows whose stamps are already parsed."""
-    return with_duration(keep_clean(df)).select(*clean_columns(df))
-
-
 def data_quality_by_file(log: DataFrame, file_col: str = S.SOURCE_FILE) -> DataFrame:
     """Rows lost to each cleaning rule, per delivered file (one aggregation pass)."""
     start, end = parse_dotted_timestamp(S.START), parse_dotted_timestamp(S.END)

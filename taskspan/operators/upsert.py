@@ -2,46 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskspan import schema as S
-from taskspan.operators.cleaning import clean_parsed_picks, parse_stamps
+from taskspan.operators.cleaning import clean_picks
 
+DELIVERY_ORDER = (S.EXPORTED_AT, S.SOURCE_FILE)
 
-def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
-    """Keep, per key, the row with the greatest ``order`` columns (compared in sequence).
 
-    Written as ``max(struct(order..., hash, row))`` per key: an aggregation,
-    so each map task first reduces its own copies of a key (repeated rows,
-    a key that is hot in one file) before the shuffle, and no key is ever
-    held whole by a window.  The row hash breaks remaining ties the same way
-    on every run, so merging again, in any order or in batches, gives the
-    same table.
+def latest_per_key(df: DataFrame, keys: list[str], order: list[str], earliest: bool = False) -> DataFrame:
+    """Keep, per key, the row with the greatest ``order`` columns, or the smallest with ``earliest``.
+
+    Ties go on to the remaining columns in their order, where null is lowest
+    and NaN highest, so the winner never depends on the order of the input.  The
+    row is an aggregate: each map task first reduces its own copies of a key
+    before the shuffle, and no key is ever held whole by a window.
     """
-    cols = [c for c in df.columns if c not in keys]
-    best = F.max(F.struct(*[F.col(c) for c in order],
-                          F.xxhash64(*[F.col(c) for c in df.columns]).alias("_tie"),
-                          F.struct(*[F.col(c) for c in cols]).alias("_row"))).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in cols]) \
-        .select(*df.columns)
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    best = (F.min if earliest else F.max)(F.struct(*order, *rest)).alias("_best")
+    return df.groupBy(*keys).agg(best).select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns])
 
 
 def latest_deliveries(log: DataFrame) -> DataFrame:
-    """The winning delivery per pick id: latest ``exported_at``, then greatest ``source_file``."""
-    return latest_per_key(log, [S.PICK_ID], [S.EXPORTED_AT, S.SOURCE_FILE])
+    """The winning delivery per pick id, as delivered: latest ``exported_at``, then greatest ``source_file``."""
+    return latest_per_key(log.drop(S.UNNAMED), [S.PICK_ID], list(DELIVERY_ORDER))
 
 
 def upsert_picks(log: DataFrame) -> DataFrame:
     """One current, cleaned row per pick id.
 
-    Stamps are parsed and the unnamed column dropped before the shuffle, so the
-    exchange carries typed columns only.  The winner is cleaned after the merge:
-    if the latest delivery is invalid, the pick is absent even when an older
-    copy was valid.
+    The winner is parsed and cleaned after the merge: if the latest delivery is
+    invalid, the pick is absent even when an older copy was valid.
     """
-    typed = parse_stamps(log.drop(S.UNNAMED))
-    return clean_parsed_picks(latest_deliveries(typed))
+    return clean_picks(latest_deliveries(log))
 
 
 def latest_forecasts(forecasts: DataFrame) -> DataFrame:

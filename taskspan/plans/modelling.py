@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taskspan import schema as S
-from taskspan import tables
 from taskspan.operators import metrics
 from taskspan.operators import model as M
 from taskspan.operators import outliers as O
+from taskspan.operators.correlation import category_levels
+from taskspan.operators.quantiles import group_quantiles
+from taskspan.operators.ranking import with_one_row_left
 from taskspan.plans.inputs import enriched_picks
 from taskspan.session import checkpoint_root, new_work_dir
 
@@ -20,9 +22,10 @@ INSPECTION_SAMPLE = 10_000
 SAMPLE_SEED = 55
 
 
-def _known_levels(spark: SparkSession, folder: str) -> list[str]:
-    """Box levels as the carts know them (a fixed table of a few rows), in binary order."""
-    return sorted(r[0] for r in tables.cart_box_types(spark, folder).select(S.BOX_TYPE).collect())
+# Reference points for outlier scores that stay comparable from run to run: the hot article and three parts of the
+# catalogue, each early and late in the first site's orders.  Values are in the order of ``outliers.NUMERIC_FEATURES``.
+REFERENCE_CENTRES = [[order, article, 1.0, 0.7, 1800.0, tour, 8.0, 3.0, 100.0, 40.0, 1500.0]
+                     for article in (118_811, 1_035_000, 1_100_000, 1_165_000) for order, tour in ((2_015_000, 301_000), (2_045_000, 303_000))]
 
 
 def _enriched_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,16 +44,38 @@ def cluster_outlier_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def outlier_scores_fixed_centres(spark: SparkSession, folder: str,
-                                 centres: list[list[float]] | None = None) -> DataFrame:
-    """Scores against given centres; without them, against the k-means centres of the same data."""
-    df = _enriched_checkpoint(spark, folder)
-    if centres is None:
-        fit, _ = O.fit_clusters(df)
-        centres = fit.centres
-    flags, _ = O.cluster_outlier_flags(df, centres=centres)
+                                 centres: list[list[float]] = REFERENCE_CENTRES) -> DataFrame:
+    """Scores and flags against given centres, which are not refitted."""
+    flags, _ = O.cluster_outlier_flags(_enriched_checkpoint(spark, folder), centres=centres)
     return flags
 
 
+def _with_flags(enriched: DataFrame) -> DataFrame:
+    flags, _ = O.cluster_outlier_flags(enriched)
+    return enriched.join(flags.select(S.PICK_ID, "outlier"), S.PICK_ID)
+
+
+def model_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The encoded features that the forest learns from, one row per pick of the year."""
+    return M.encoded_features(_with_flags(_enriched_checkpoint(spark, folder)))
+
+
+def article_baseline_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of the simplest forecast, which a forest has to beat: the article's median time on training days.
+
+    Articles without training rows get the median of all training rows.
+    """
+    checkpoint_root(spark)
+    picks = enriched_picks(spark, folder).select("*", F.to_date(S.START).alias("day")).checkpoint()
+    rows = M.chronological_split(picks, day="day").dropna(subset=[S.QUANTITY, S.WEIGHT, S.VOLUME, S.SLOT])
+    train = rows.where((F.col("split") == "train") & (F.col(S.TARGET) > 0))
+    typical = group_quantiles(train, [S.ARTICLE_ID], S.TARGET, {"_typical": 0.5}).select(S.ARTICLE_ID, "_typical")
+    overall = group_quantiles(train, [], S.TARGET, {"_overall": 0.5}).select("_overall")
+    test = with_one_row_left(rows.where("split = 'test'").join(typical, S.ARTICLE_ID, "left"), overall)
+    pairs = test.select(F.col(S.TARGET).alias(metrics.T_COL), F.coalesce("_typical", "_overall").alias(metrics.P_COL)).checkpoint()
+    return metrics.score_sweep(pairs, [], "banded_accuracy_macro", (1.0, 1.5, 2.0)).select("metric", "margin", "value", "n_pairs")
+
+
 def outlier_cluster_summary(spark: SparkSession, folder: str) -> DataFrame:
     df = _enriched_checkpoint(spark, folder)
     _, fit = O.cluster_outlier_flags(df)
@@ -92,9 +117,7 @@ def train_and_score(spark: SparkSession, folder: str, fractions: tuple[float, ..
                     settings: M.ForestSettings | None = None) -> ModelRun:
     """Flag outliers, build the matrix, split by date, fit the forest, predict test days and score them."""
     enriched = _enriched_checkpoint(spark, folder)
-    flags, _ = O.cluster_outlier_flags(enriched)
-    with_flags = enriched.join(flags.select(S.PICK_ID, "outlier"), S.PICK_ID)
-    matrix, names = M.model_matrix(with_flags, _known_levels(spark, folder), fill_nulls)
+    matrix, names = M.model_matrix(_with_flags(enriched), category_levels(enriched, S.BOX_TYPE), fill_nulls)
     split = M.chronological_split(matrix, fractions).checkpoint(eager=True)
     model = M.fit_forest(split.where(F.col("split") == "train"), len(names), settings)
     preds = M.predict_seconds(model, split.where(F.col("split") == "test"), len(names))

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from taskspan import schema as S
 from taskspan import tables
 from taskspan.operators import cleaning, enrich, summaries
+from taskspan.operators.upsert import DELIVERY_ORDER
 from taskspan.plans.inputs import current_picks, current_picks_in_year, enriched_picks
 from taskspan.session import new_work_dir
+from taskspan.sources.keyed_table import KeyedTable
 
 
 def _write_and_read(spark: SparkSession, df: DataFrame, name: str, output: str | None) -> DataFrame:
@@ -28,9 +30,11 @@ def ingest_pick_log(spark: SparkSession, folder: str, output: str | None = None)
     return _write_and_read(spark, cleaning.clean_picks(tables.pick_log(spark, folder)), "cleaned_picks", output)
 
 
-def upsert_reexported_picks(spark: SparkSession, folder: str) -> DataFrame:
-    """One current cleaned row per pick id from all deliveries."""
-    return current_picks(spark, folder)
+def upsert_reexported_picks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Merge all deliveries into the stored table ``output`` and return its one current, cleaned row per pick id."""
+    table = KeyedTable(spark, output or new_work_dir(spark, "current_picks"), (S.PICK_ID,), DELIVERY_ORDER)
+    table.merge(tables.pick_log(spark, folder).drop(S.UNNAMED))
+    return cleaning.clean_picks(table.read())
 
 
 def enrich_picks_2020(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -160,3 +164,13 @@ def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_articles_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct articles per start day from HyperLogLog++ sketches."""
     return summaries.approx_distinct_by_day(current_picks(spark, folder), S.ARTICLE_ID)
+
+
+def approx_quantiles_by_article(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical and slow pick time of every article, from mergeable summaries of bounded size.
+
+    Ranks are off by at most one in 2,000 of an article's picks.
+    """
+    picks = current_picks_in_year(spark, folder).where(F.col(S.ARTICLE_ID).isNotNull())
+    found = picks.groupBy(S.ARTICLE_ID).agg(F.count(F.lit(1)).alias("n_picks"), F.percentile_approx(S.TARGET, [0.5, 0.9], 2000).alias("_q"))
+    return found.select(S.ARTICLE_ID, "n_picks", F.col("_q")[0].alias("median_seconds"), F.col("_q")[1].alias("p90_seconds"))

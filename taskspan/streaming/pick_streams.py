@@ -3,8 +3,8 @@
 Sources are folders where delivery files land (any grouping, any order);
 each job is a Structured Streaming query whose progress lives in its
 checkpoint folder, so a stopped job resumes where it left off.  The work of
-each micro-batch is a merge into keyed state (see ``state``) followed by a
-refresh of what depends on the touched keys.
+each micro-batch is a merge into a keyed table followed by a refresh of what
+depends on the touched keys.  A batch that is replayed after a stop changes nothing twice.
 """
 
 from __future__ import annotations
@@ -15,8 +15,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from taskspan import schema as S
 from taskspan.operators import metrics
-from taskspan.operators.cleaning import clean_parsed_picks, clean_picks, parse_stamps
-from taskspan.streaming.state import BUCKET, merge_latest, read_state
+from taskspan.operators.cleaning import clean_picks, parse_stamps
+from taskspan.operators.upsert import DELIVERY_ORDER
+from taskspan.sources.keyed_table import KeyedTable
+
+ALERT_COLUMNS = (S.PICK_ID, S.START, S.TARGET, S.TOUR_ID, S.BOX_TYPE, S.EXPORTED_AT)
 
 
 def _stream(spark: SparkSession, source: str, schema, max_files: int | None):
@@ -32,35 +35,26 @@ def _start(df: DataFrame, fn, checkpoint: str, available_now: bool) -> Streaming
     return w.start()
 
 
+def deliveries_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The winning delivery per pick, as delivered."""
+    return KeyedTable(spark, path, (S.PICK_ID,), DELIVERY_ORDER)
+
+
 def current_from_state(spark: SparkSession, state: str) -> DataFrame:
-    """The cleaned current pick table from the latest-delivery state."""
-    df = read_state(spark, state)
-    return clean_parsed_picks(df.drop(BUCKET))
+    """The cleaned current pick table from the stored deliveries."""
+    return clean_picks(deliveries_table(spark, state).read())
 
 
 def upsert_stream(spark: SparkSession, source: str, schema, state: str, checkpoint: str,
-                  max_files: int | None = None, available_now: bool = True,
-                  after_merge=None) -> StreamingQuery:
-    """Merge each batch of deliveries into the latest-delivery state by pick id.
+                  max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Merge each batch of deliveries into the stored deliveries by pick id.
 
-    The state keeps the winning delivery per pick even when it fails
+    The table keeps the winning delivery per pick even when it fails
     cleaning, so a later invalid delivery removes the pick and an older one
     arriving late cannot bring it back.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        typed = parse_stamps(batch.drop(S.UNNAMED)).persist()
-        try:
-            before = None
-            if after_merge is not None:
-                before = read_state(spark, state)
-                touched_ids = typed.select(S.PICK_ID).distinct()
-                before = None if before is None else before.join(touched_ids, S.PICK_ID, "left_semi") \
-                    .select(S.START).checkpoint(eager=True)
-            merge_latest(spark, typed, state, [S.PICK_ID], [S.EXPORTED_AT, S.SOURCE_FILE])
-            if after_merge is not None:
-                after_merge(typed, before)
-        finally:
-            typed.unpersist()
+        deliveries_table(spark, state).merge(batch.drop(S.UNNAMED))
     return _start(_stream(spark, source, schema, max_files), merge, checkpoint, available_now)
 
 
@@ -79,24 +73,31 @@ def hourly_stats_stream(spark: SparkSession, source: str, schema, state: str, st
                         max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep hourly box-type stats current, late deliveries and corrections included.
 
-    After each merge, the days touched by the batch (the new deliveries' days
-    and the old versions' days of the same picks) are recomputed from the
-    current table and only those day partitions of the stats are replaced.
+    Before each merge, the days that it touches are stored: those of the new
+    deliveries and those of the same picks' current rows.  Afterwards these days are
+    recomputed from the current table, and only their partitions of the stats are
+    replaced.  A replayed batch still finds the days stored by its first attempt.
     """
-    def refresh(typed: DataFrame, before: DataFrame | None) -> None:
-        days = typed.select(F.to_date(S.START).alias("_day"))
-        if before is not None:
-            days = days.unionByName(before.select(F.to_date(S.START).alias("_day")))
-        affected = [r[0] for r in days.where(F.col("_day").isNotNull()).distinct().collect()]
-        if not affected:
-            return
-        current = current_from_state(spark, state).where(F.to_date(S.START).isin(affected))
-        out = hourly_box_stats(current).withColumn("_day", F.to_date("hour_start"))
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        table, touched = deliveries_table(spark, state), f"{state}/touched_days/batch={batch_id}"
+        rows = batch.drop(S.UNNAMED).persist()
+        try:
+            old = table.read()
+            if old is not None:
+                rows_and_old = rows.select(S.START).union(old.join(rows.select(S.PICK_ID).distinct(), S.PICK_ID, "left_semi").select(S.START))
+            else:
+                rows_and_old = rows.select(S.START)
+            days = parse_stamps(rows_and_old.withColumn(S.END, F.col(S.START))).select(F.to_date(S.START).alias("_day"))
+            days.where("_day is not null").distinct().write.mode("append").parquet(touched)
+            table.merge(rows)
+        finally:
+            rows.unpersist()
+        affected = spark.read.schema("_day date").parquet(touched).distinct()
+        current = current_from_state(spark, state).withColumn("_day", F.to_date(S.START)).join(affected, "_day", "left_semi")
         # one marker row per touched day, so a day whose picks all disappeared is still rewritten
-        markers = spark.createDataFrame([(d,) for d in affected], "_day date")
-        out = out.unionByName(markers, allowMissingColumns=True)
+        out = hourly_box_stats(current).withColumn("_day", F.to_date("hour_start")).unionByName(affected, allowMissingColumns=True)
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_day").parquet(stats)
-    return upsert_stream(spark, source, schema, state, checkpoint, max_files, available_now, after_merge=refresh)
+    return _start(_stream(spark, source, schema, max_files), refresh, checkpoint, available_now)
 
 
 def read_hourly_stats(spark: SparkSession, stats: str) -> DataFrame:
@@ -107,35 +108,36 @@ def read_hourly_stats(spark: SparkSession, stats: str) -> DataFrame:
 def long_pick_alerts_stream(spark: SparkSession, source: str, schema, alerts: str, checkpoint: str,
                             threshold: float = 600.0, max_files: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
-    """Append one alert per pick whose cleaned delivery took longer than ``threshold`` seconds.
+    """Keep one alert per pick of which a cleaned delivery took longer than ``threshold`` seconds.
 
-    Within a batch the earliest qualifying delivery (by export time, then
-    file name) is chosen; picks already alerted are skipped with an anti-join,
-    so a replayed batch or a later delivery never repeats an alert.
+    The alert shows the earliest such delivery (by export time, then file
+    name), however deliveries are spread over batches.  Read alerts with :func:`read_alerts`.
     """
-    cols = [S.PICK_ID, S.START, S.TARGET, S.TOUR_ID, S.BOX_TYPE, S.EXPORTED_AT]
-
     def emit(batch: DataFrame, batch_id: int) -> None:
         long = clean_picks(batch).where(F.col(S.TARGET) > threshold)
-        # the earliest export wins, equal stamps go to the smaller file name
-        first = long.groupBy(S.PICK_ID).agg(F.min(F.struct(S.EXPORTED_AT, S.SOURCE_FILE, *cols[1:5])).alias("_r")) \
-            .select(S.PICK_ID, *[F.col(f"_r.{c}").alias(c) for c in cols[1:]])
-        existing = read_state(spark, alerts)
-        if existing is not None:
-            first = first.join(existing.select(S.PICK_ID), S.PICK_ID, "left_anti")
-        first.select(*cols).write.mode("append").parquet(alerts)
+        alerts_table(spark, alerts).merge(long.select(*ALERT_COLUMNS, S.SOURCE_FILE))
     return _start(_stream(spark, source, schema, max_files), emit, checkpoint, available_now)
 
 
+def alerts_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, (S.PICK_ID,), DELIVERY_ORDER, earliest=True)
+
+
+def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
+    """The alerts kept by :func:`long_pick_alerts_stream`."""
+    return alerts_table(spark, alerts).read().select(*ALERT_COLUMNS)
+
+
 def forecast_accuracy_stream(spark: SparkSession, source: str, schema, picks: DataFrame, state: str, result: str,
                              checkpoint: str, max_files: int | None = None,
                              available_now: bool = True) -> StreamingQuery:
     """Merge delivered forecasts by (pick, model version) and keep the score sweep current."""
-    from taskspan.plans.forecasts import MODEL
+    from taskspan.plans.forecasts import MODEL, forecasts_table
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        merge_latest(spark, batch, state, ["los_pick_id", MODEL], ["created_at", "forecast_id"])
-        latest = read_state(spark, state).drop(BUCKET)
+        table = forecasts_table(spark, state)
+        table.merge(batch)
+        latest = table.read()
         pairs = latest.join(picks.select(S.PICK_ID, S.TARGET), S.PICK_ID).select(
             MODEL, F.col(S.TARGET).alias(metrics.T_COL), F.col("predicted_seconds").alias(metrics.P_COL))
         metrics.score_sweep(metrics.usable_pairs(pairs), [MODEL]).write.mode("overwrite").parquet(result)
