@@ -195,15 +195,15 @@ def fit(labelled: DataFrame, rows_per_language: int = 300, most_languages: int =
         back_off[order] = both.xs("back_off", axis=1, level=1)[list(names)].to_numpy()[by_mark]
     models = LanguageModels(names, hashes, log_p, back_off)
 
-    held = chosen.where(F.pmod("mark", F.lit(4)) == 0).select("lang", F.substring("text", 1, 2000).alias("text")).toPandas()
+    held = chosen.where(F.pmod("mark", F.lit(4)) == 0).select("lang", "text").toPandas()
     if len(held) < 10:
         return LanguageModels(names, hashes, log_p, back_off, slope=(0.0, 10.0, 0.0))
-    entropy = np.sort(models.cross_entropies(held["text"].tolist()), axis=1)
+    entropy = np.sort(np.concatenate([models.cross_entropies([text]) for text in held["text"]]), axis=1)  # one by one: some are long
     lead = entropy[:, 1] - entropy[:, 0] if len(names) > 1 else np.ones(len(held))
-    right = (models.predict(held["text"].tolist())["language"] == held["lang"]).to_numpy(float)
+    right = np.array([models.predict([text])["language"][0] for text in held["text"]]) == held["lang"].to_numpy()
     slope = _fit_logistic(np.column_stack([lead, entropy[:, 0]]), right)
     models = LanguageModels(names, hashes, log_p, back_off, slope=slope)
-    limit = float(np.quantile(models.predict(held["text"].tolist())["score"], rejected_share))
+    limit = float(np.quantile([models.predict([text])["score"][0] for text in held["text"]], rejected_share))
     return LanguageModels(names, hashes, log_p, back_off, slope=slope, reject_below=limit)
 
 
