@@ -12,6 +12,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ from taskspan.llm.word_cache import WordCache
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
+WORDS_PER_RUN = 200
 INDEX_SCHEMA = "doc_id long, part int, file string, position long, n_tokens long"
 
 
@@ -41,17 +43,23 @@ def word_encoder(definition: str) -> tuple[WordCache, np.dtype]:
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
-    kind = id_type(tokenizer.get_vocab_size())
+    vocabulary = tokenizer.get_vocab()
+    kind = id_type(len(vocabulary))
+    # The byte 0 can stand between words that are encoded together, as long as no longer token holds it.
+    (mark,) = tokenizer.encode("\0", add_special_tokens=False).ids
+    separable = sum(tokenizer.id_to_token(mark) in token for token in vocabulary) == 1
 
     def encode_words(words: list[str]) -> list[bytes]:
-        encoded = []
-        for first in range(0, len(words), 20_000):
-            some = words[first:first + 20_000]
-            found = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            packed = np.array(found.ids, kind).tobytes()
-            ends = np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(some)), "right") * kind.itemsize
-            encoded += [packed[start:end] for start, end in zip([0, *ends[:-1].tolist()], ends.tolist())]
-        return encoded
+        together = [separable and word[0] == " " and not word[-1].isspace() and "\0" not in word for word in words]
+        joined, alone = list(compress(words, together)), [word for word, other in zip(words, together) if not other]
+        runs = ["\0".join(joined[first:first + WORDS_PER_RUN]) for first in range(0, len(joined), WORDS_PER_RUN)]
+        from_runs, encoded = [], tokenizer.encode_batch_fast(runs + alone, add_special_tokens=False)
+        for run in encoded[:len(runs)]:
+            ids = np.array(run.ids, np.int64)
+            packed, ends = ids.astype(kind).tobytes(), np.append(np.flatnonzero(ids == mark), len(ids)) * kind.itemsize
+            from_runs += [packed[start:end] for start, end in zip([0, *(ends[:-1] + kind.itemsize).tolist()], ends.tolist())]
+        in_runs, singly = iter(from_runs), (np.array(word.ids, kind).tobytes() for word in encoded[len(runs):])
+        return [next(in_runs if joint else singly) for joint in together]
 
     return WordCache(encode_words, most_words=1_000_000), kind
 

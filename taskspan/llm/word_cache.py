@@ -7,10 +7,17 @@ from collections import ChainMap
 from collections.abc import Callable
 from itertools import filterfalse
 
-# Cuts a text before every space that a non-space follows.  No piece of a
-# byte-level split pattern reaches across such a place, so the parts can be
-# encoded each on its own.
-cut_at_spaces = re.compile(r"(?= \S)").split
+_careful_cut = re.compile(r"(?= \S)").split
+_needs_care = re.compile(r" (?!\S)|\0").search
+
+
+def cut_at_spaces(text: str) -> list[str]:
+    """Cut a text before every space that a non-space follows.
+
+    No piece of a byte-level split pattern reaches across such a place, so the
+    parts can be encoded each on its own.
+    """
+    return _careful_cut(text) if _needs_care(text) else text.replace(" ", "\0 ").split("\0")
 
 
 class WordCache:
