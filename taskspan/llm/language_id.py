@@ -12,6 +12,7 @@ below the rejection limit that this gives are marked.
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -52,6 +53,17 @@ def gram_hashes(points: np.ndarray, order: int) -> np.ndarray:
     return mixed
 
 
+def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the character n-grams of the highest order by language, in time that grows with the texts' length."""
+    for rows, texts in text_blocks(batches):
+        counts: dict[str, Counter] = defaultdict(Counter)
+        for lang, text in zip(rows.column("lang").to_pylist(), texts):
+            plain = " " * ORDER + _GAPS.sub(" ", text).strip().lower() + " "
+            counts[lang].update(map("".join, zip(*(plain[at:] for at in range(ORDER)))))
+        found = [(lang, gram, count) for lang, grams in counts.items() for gram, count in grams.items()]
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*found)], ["lang", "gram", "count"])
+
+
 def _log_probabilities(counts: pd.Series, discount: float = 0.75) -> dict[int, pd.DataFrame]:
     """Interpolated Kneser-Ney log-probability of every counted n-gram of one language.
 
@@ -176,10 +188,8 @@ def fit(labelled: DataFrame, rows_per_language: int = 300, most_languages: int =
              .groupBy("lang").agg(F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("marks")))), 1, rows_per_language).alias("marks"))
              .select("lang", F.explode("marks").alias("mark")))
     chosen = ranked.join(F.broadcast(marks), ["lang", "mark"]).dropDuplicates(["lang", "mark"])
-    grams = F.explode(F.transform(F.sequence(F.lit(1), F.length("plain") - (ORDER - 1)), lambda at: F.substring("plain", at, ORDER)))
-    plain = F.concat(F.lit(" " * ORDER), F.trim(F.lower(F.regexp_replace("text", r"[^\p{L}]+", " "))), F.lit(" "))
-    counted = (chosen.where(F.pmod("mark", F.lit(4)) != 0).select("lang", plain.alias("plain")).select("lang", grams.alias("gram"))
-               .groupBy("lang", "gram").count().orderBy("lang", "gram").toPandas())
+    counted = (chosen.where(F.pmod("mark", F.lit(4)) != 0).select("lang", "text").mapInArrow(_count_grams, "lang string, gram string, count long")
+               .groupBy("lang", "gram").agg(F.sum("count").alias("count")).orderBy("lang", "gram").toPandas())
     tables = {lang: _log_probabilities(rows.set_index("gram")["count"]) for lang, rows in counted.groupby("lang")}
     names = tuple(tables)
     if not names:
