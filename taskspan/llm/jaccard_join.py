@@ -152,11 +152,11 @@ def _links(candidates: DataFrame, percent: int, leader_rounds: int = 2) -> DataF
             pairs = (open_.join(leaders, "key").where("group <> leader.group").withColumn("other_size", F.col("leader.size")).where(fits)
                      .select(F.col("set_id").alias("a"), F.col("leader.set_id").alias("b")))
         else:
-            bitmaps = candidates.select("set_id", *[F.col("bitmap")[at].alias(f"w{at}") for at in range(BITMAP_WORDS)])
+            bitmaps = candidates.select("set_id", F.expr("size - length(shared) div 8").alias("unshared"), *[F.col("bitmap")[at].alias(f"w{at}") for at in range(BITMAP_WORDS)])
             one = open_.join(leaders.select("key"), "key").join(bitmaps, "set_id")
             other = one.select("key", *[F.col(name).alias(f"other_{name}") for name in one.columns if name != "key"])
             # Every bit in which the bitmaps differ stands for a shingle that one set lacks, as do the unshared ones.
-            differing = " + ".join(f"bit_count(w{at} ^ other_w{at})" for at in range(BITMAP_WORDS))
+            differing = " + ".join(["unshared + other_unshared", *(f"bit_count(w{at} ^ other_w{at})" for at in range(BITMAP_WORDS))])
             similar = f"(200 + 2 * {percent}) * (size + other_size - ({differing})) >= 4 * {percent} * (size + other_size)"
             pairs = one.join(other, (one["key"] == other["key"]) & F.expr(f"group <> other_group and set_id < other_set_id and {fits} and {similar}")) \
                 .select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b"))
