@@ -7,15 +7,14 @@ corpus count of each of its words.
 
 The filter holds how often words and bigrams occur, in powers of two.  A count
 of level n is entered under the levels 1 to n, and probing level after level
-until one is missing reads it back.  Levels begin at a
-share of the corpus size that follows from the size of the filter, so at most
-an eighth as many keys as bits are entered, whatever the corpus.
+until one is missing reads it back.  Every n-gram is entered from its first
+occurrence on.  Each part has its own share of the filter, sized by what it has to
+hold, and reads the levels of all blocks from it; the number of parts follows the
+corpus, so no process ever holds more than one share.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,13 +22,13 @@ from pyspark.sql import functions as F
 
 from taskspan.llm.words import mix, word_hashes
 
-FILTER_BITS = 1 << 28
+BITS_PER_ENTRY = 16
 PROBES = 4
 BLOCK_CHARS = 8_000_000
 LEVELS = 48
 END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end of a text
 COUNTS_SCHEMA = "part int, block int, words binary, word_counts binary, bigrams binary, bigram_counts binary"
-TOTALS_SCHEMA = "block int, part int, totals binary, bits binary, sums binary"
+TOTALS_SCHEMA = "block int, part int, totals binary, word_levels binary, bigram_levels binary, sums binary"
 SCORES_SCHEMA = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -51,47 +50,45 @@ def _dealt(hashes: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     return different[np.argsort(part, kind="stable")], np.cumsum(np.bincount(part, minlength=parts))
 
 
-def _probe_places(hashes: np.ndarray, level: int, bits: int) -> np.ndarray:
-    """The bits of a level of n-grams within a part's share of the filter, a row per probe."""
-    return np.stack([mix(hashes + np.uint64(level * PROBES + probe + 1)) % np.uint64(bits) for probe in range(PROBES)]).astype(np.int64)
+def _of_each(hashes: np.ndarray, dealt: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The value of each hash, given those of the different ones."""
+    order = np.argsort(dealt)
+    return values[order][np.searchsorted(dealt[order], hashes)]
 
 
-@dataclass(frozen=True)
 class FrequencyFilter:
-    """The filter, a row of bytes per part, with mean counts of words and bigrams by level."""
+    """One part's share of the filter, with room for a number of entries: one for each level of each n-gram."""
+
+    def __init__(self, entries: int):
+        self.bits = np.zeros(max(1, entries) * BITS_PER_ENTRY, bool)
 
-    shares: np.ndarray
-    word_means: np.ndarray
-    bigram_means: np.ndarray
-    unit: float
-    total: int
+    def _places(self, hashes: np.ndarray, level: int) -> np.ndarray:
+        """The bits of a level of n-grams, a row per probe."""
+        return np.stack([mix(hashes + np.uint64(level * PROBES + probe + 1)) % np.uint64(len(self.bits)) for probe in range(PROBES)]).astype(np.int64)
+
+    def enter(self, hashes: np.ndarray, levels: np.ndarray) -> None:
+        """Enter each n-gram under the levels 1 to its own."""
+        for level in range(1, int(levels.max(initial=0)) + 1):
+            self.bits[self._places(hashes[levels >= level], level).ravel()] = True
 
     def levels(self, hashes: np.ndarray) -> np.ndarray:
         """Read the level of each n-gram by probing from level 1 on."""
-        found, open_ = np.zeros(len(hashes), np.int64), np.arange(len(hashes))
+        found, open_ = np.zeros(len(hashes), np.uint8), np.arange(len(hashes))
         for level in range(1, LEVELS):
-            part = (hashes[open_] % np.uint64(len(self.shares))).astype(np.int64)
-            places = _probe_places(hashes[open_], level, self.shares.shape[1] * 8)
-            held = (self.shares[part, places >> 3] >> (places & 7).astype(np.uint8) & 1).all(axis=0)
-            open_ = open_[held]
+            open_ = open_[self.bits[self._places(hashes[open_], level)].all(axis=0)]
             found[open_] = level
             if not len(open_):
                 break
         return found
 
-    def log_probabilities(self, hashes: np.ndarray, prior: float = 500.0) -> np.ndarray:
-        """log10 of each token's probability after the one before it.
 
-        A word's own probability counts as ``prior`` observations of it.  A bigram below
-        level 1 counts as often as chance gives, half a unit at most.
-        """
-        different, which = np.unique(hashes, return_inverse=True)
-        count = self.word_means[self.levels(different)][which]
-        alone, before = count / (self.total + 1), np.append(self.word_means[self.levels(np.array([END]))], count[:-1])
-        pairs, of = np.unique(bigrams(hashes, len(self.shares)), return_inverse=True)
-        level = self.levels(pairs)[of]
-        together = np.where(level > 0, self.bigram_means[level], np.minimum(self.unit / 2, before * alone))
-        return np.log10((np.minimum(together, before) + prior * alone) / (before + prior))
+def log_probabilities(words: np.ndarray, pairs: np.ndarray, total: int, prior: float = 500.0) -> np.ndarray:
+    """log10 of each token's probability after the one before it, from the counts of the tokens and of their bigrams.
+
+    A word's own probability counts as ``prior`` observations of it.  The last token is an end, as is the one before the first.
+    """
+    alone, before = words / (total + 1), np.append(words[-1:], words[:-1])
+    return np.log10((np.minimum(pairs, before) + prior * alone) / (before + prior))
 
 
 def _ordered_counts(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -100,7 +97,7 @@ def _ordered_counts(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.searchsorted(ordered, wanted, "right") - np.searchsorted(ordered, wanted, "left")
 
 
-def score(frame: DataFrame, trains: str, id_column: str = "doc_id", text_column: str = "text", filter_bits: int = FILTER_BITS) -> DataFrame:
+def score(frame: DataFrame, trains: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every whole text; the model counts the texts for which the SQL condition ``trains`` holds.
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (tokens of the training texts),
@@ -113,68 +110,70 @@ def score(frame: DataFrame, trains: str, id_column: str = "doc_id", text_column:
     words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")) + 1
     chars, total = texts.agg(F.coalesce(F.sum(F.length("text")), F.lit(0)), F.coalesce(F.sum(F.when(F.col("trains"), words)), F.lit(0))).first()
     parts = max(1, chars // BLOCK_CHARS)
-    unit, share = max(1.0, 32 * total / filter_bits), -(-filter_bits // parts // 8)
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int"))
 
     def count(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         hashes, lengths = tokens(rows["text"].tolist())
         learned = np.repeat(rows["trains"].to_numpy(bool), lengths)
-        (own, own_ends), pairs = _dealt(hashes, parts), bigrams(hashes, parts)[learned]
-        pairs, pair_ends = _dealt(pairs, parts) if len(pairs) else (pairs, np.zeros(parts, np.int64))
-        own_counts, pair_counts = _ordered_counts(hashes[learned], own), _ordered_counts(bigrams(hashes, parts)[learned], pairs)
+        followed = bigrams(hashes, parts)
+        (own, own_ends), (pairs, pair_ends) = _dealt(hashes, parts), _dealt(followed, parts)
+        own_counts, pair_counts = _ordered_counts(hashes[learned], own), _ordered_counts(followed[learned], pairs)
         result = []
         for part in range(parts):
             a, b = slice(own_ends[part - 1] if part else 0, own_ends[part]), slice(pair_ends[part - 1] if part else 0, pair_ends[part])
             # Most bigrams occur once in a block; only the others, which come last, need a count.
-            order = np.argsort(pair_counts[b] > 1, kind="stable")
-            several = pair_counts[b][order]
+            order = np.argsort(pair_counts[b] != 1, kind="stable")
+            others = pair_counts[b][order]
             result.append((part, key[0], own[a].tobytes(), own_counts[a].astype(np.uint32).tobytes(),
-                           (pairs[b][order] // np.uint64(parts)).astype(np.uint32).tobytes(), several[several > 1].astype(np.uint32).tobytes()))
+                           (pairs[b][order] // np.uint64(parts)).astype(np.uint32).tobytes(), others[others != 1].astype(np.uint32).tobytes()))
         return pd.DataFrame(result, columns=["part", "block", "words", "word_counts", "bigrams", "bigram_counts"])
 
-    def enter(bits: np.ndarray, sums: np.ndarray, hashes: np.ndarray, counts: np.ndarray) -> None:
-        levels = np.where(counts >= unit, np.floor(np.log2(np.maximum(counts, 1) / unit)) + 1, 0).astype(np.int64)
-        sums += np.stack([np.bincount(levels, minlength=LEVELS), np.bincount(levels, weights=counts, minlength=LEVELS)])
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            bits[_probe_places(hashes[levels >= level], level, share * 8).ravel()] = 1
-
     def add_up(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         own, counts = (np.frombuffer(b"".join(rows[name]), kind) for name, kind in (("words", np.uint64), ("word_counts", np.uint32)))
-        different, which = np.unique(own, return_inverse=True)
-        totals = np.bincount(which, weights=counts, minlength=len(different))
-        bits, word_sums, pair_sums = np.zeros(share * 8, np.uint8), np.zeros((2, LEVELS)), np.zeros((2, LEVELS))
-        enter(bits, word_sums, different[totals > 0], totals[totals > 0])
-        pairs, of = np.unique(np.frombuffer(b"".join(rows["bigrams"]), np.uint32), return_inverse=True)
-        several = [np.frombuffer(found, np.uint32) for found in rows["bigram_counts"]]
-        weights = [np.append(np.ones(len(found) // 4 - len(more)), more) for found, more in zip(rows["bigrams"], several)]
-        enter(bits, pair_sums, pairs.astype(np.uint64) * np.uint64(parts) + np.uint64(key[0]), np.bincount(of, weights=np.concatenate(weights), minlength=len(pairs)))
-        ends = np.cumsum([len(found) // 8 for found in rows["words"]])
-        back = totals[which].astype(np.uint64)
-        result = [(block, key[0], back[end - len(found) // 8:end].tobytes(), None, None) for block, found, end in zip(rows["block"], rows["words"], ends)]
-        result.append((-1, key[0], None, np.packbits(bits, bitorder="little").tobytes(), np.concatenate([word_sums, pair_sums]).tobytes()))
-        return pd.DataFrame(result, columns=["block", "part", "totals", "bits", "sums"])
+        words, which = np.unique(own, return_inverse=True)
+        totals = np.bincount(which, weights=counts, minlength=len(words))
+        sent = [np.frombuffer(found, np.uint32) for found in rows["bigrams"]]
+        others = [np.frombuffer(found, np.uint32) for found in rows["bigram_counts"]]
+        pairs, of = np.unique(np.concatenate(sent), return_inverse=True)
+        weights = np.concatenate([np.append(np.ones(len(found) - len(more)), more) for found, more in zip(sent, others)])
+        pair_totals = np.bincount(of, weights=weights, minlength=len(pairs))
+        pairs = pairs.astype(np.uint64) * np.uint64(parts) + np.uint64(key[0])
+        # A count of 0 has level 0, 1 has 1, 2 and 3 have 2, and so on.
+        word_levels, pair_levels = (np.frexp(found)[1].astype(np.int64) for found in (totals, pair_totals))
+        share = FrequencyFilter(int(word_levels.sum() + pair_levels.sum()))
+        share.enter(words, word_levels)
+        share.enter(pairs, pair_levels)
+        sums = np.stack([np.bincount(levels, weights=weight, minlength=LEVELS) for levels, found in ((word_levels, totals), (pair_levels, pair_totals))
+                         for weight in (found > 0, found)])
+        back, word_back, pair_back = totals[which].astype(np.uint64), share.levels(words)[which], share.levels(pairs)[of]
+        result, end, pair_end = [], 0, 0
+        for block, size, found in zip(rows["block"], rows["words"].map(len) // 8, sent):
+            start, end, pair_start, pair_end = end, end + size, pair_end, pair_end + len(found)
+            result.append((block, key[0], back[start:end].tobytes(), word_back[start:end].tobytes(), pair_back[pair_start:pair_end][np.argsort(found)].tobytes(), None))
+        result.append((-1, key[0], None, None, None, sums.tobytes()))
+        return pd.DataFrame(result, columns=["block", "part", "totals", "word_levels", "bigram_levels", "sums"])
 
     totals = blocks.groupBy("block").applyInPandas(count, COUNTS_SCHEMA).groupBy("part").applyInPandas(add_up, TOTALS_SCHEMA).checkpoint()
-    shares, sums = np.zeros((parts, share), np.uint8), np.zeros((4, LEVELS))
-    for row in totals.where("block = -1").select("part", "bits", "sums").toLocalIterator():
-        shares[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    sums = np.zeros((4, LEVELS))
+    for row in totals.where("block = -1").select("sums").toLocalIterator():
         sums += np.frombuffer(row["sums"]).reshape(4, LEVELS)
     different = int(sums[0].sum())
-    middle = unit * 2.0 ** (np.arange(LEVELS) - 0.5)
+    middle = 2.0 ** (np.arange(LEVELS) - 0.5)
     word_means, bigram_means = (np.where(sums[at] > 0, sums[at + 1] / np.maximum(sums[at], 1), middle) for at in (0, 2))
-    word_means[0] = (sums[1][0] + 0.1) / (sums[0][0] + different / 10 + 1)  # shared with words that the corpus lacks
-    model = frame.sparkSession.sparkContext.broadcast(FrequencyFilter(shares, word_means, bigram_means, unit, total))
+    word_means[0], bigram_means[0] = 0.1, 0  # of what the training texts lack; a word counts as in the base score
 
     def rate(rows: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
         hashes, lengths = tokens(rows["text"].tolist())
-        own, _ = _dealt(hashes, parts)
-        counts = np.frombuffer(b"".join(found.sort_values("part")["totals"]), np.uint64)
-        order = np.argsort(own)
-        count_of = counts[order][np.searchsorted(own[order], hashes)].astype(float)
+        followed, found = bigrams(hashes, parts), found.sort_values("part")
+        own, pairs = _dealt(hashes, parts)[0], _dealt(followed, parts)[0]
+        counts, word_levels, pair_levels = (np.frombuffer(b"".join(found[name]), kind) for name, kind in
+                                            (("totals", np.uint64), ("word_levels", np.uint8), ("bigram_levels", np.uint8)))
+        count_of = _of_each(hashes, own, counts).astype(float)
         starts = np.cumsum(lengths) - lengths
         base = np.log10((count_of + 0.1) / (total + 0.1 * (different + 1)))
+        scores = log_probabilities(word_means[_of_each(hashes, own, word_levels)], bigram_means[_of_each(followed, pairs, pair_levels)], total)
         return pd.DataFrame({"doc_id": rows["doc_id"], "n_tokens": lengths, "n_known": np.add.reduceat(count_of > 0, starts, dtype=np.int64),
-                             "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(model.value.log_probabilities(hashes), starts)})
+                             "base_score": np.add.reduceat(base, starts), "score": np.add.reduceat(scores, starts)})
 
-    scored = blocks.groupBy("block").cogroup(totals.where("block >= 0").select("block", "part", "totals").groupBy("block")).applyInPandas(rate, SCORES_SCHEMA)
+    scored = blocks.groupBy("block").cogroup(totals.where("block >= 0").drop("sums").groupBy("block")).applyInPandas(rate, SCORES_SCHEMA)
     return scored.select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")

@@ -53,11 +53,18 @@ def test_base_scores_are_exact(spark, odd_documents):
     total, different = sum(counts.values()), len(counts)
     expected = sorted((len(found), sum(counts[w] > 0 for w in found), round(sum(math.log10((counts[w] + .1) / (total + .1 * (different + 1))) for w in found), 4))
                       for found in tokens)
-    got = language_model.score(odd_documents, "doc_id % 2 = 0", filter_bits=1 << 20).collect()
+    got = language_model.score(odd_documents, "doc_id % 2 = 0").collect()
     assert sorted((r["n_tokens"], r["n_known"], round(r["base_score"], 4)) for r in got) == expected
     assert all(r["train_tokens"] == total and r["score"] < 0 for r in got)
 
 
+def test_words_and_bigrams_seen_once_count_in_a_large_corpus(spark):
+    long = spark.range(10).select("id", F.expr("repeat('so ', 900000)").alias("text"))
+    short = spark.createDataFrame([(10, "red fox"), (11, "red fox"), (12, "fox red"), (13, "grey cat")], "id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in language_model.score(long.union(short), "doc_id <= 10", id_column="id").where("doc_id > 9").collect()}
+    assert scores[10] == scores[11] > scores[12] + 1 > scores[13] + 2
+
+
 def test_personal_data_is_found_and_redacted(spark):
     # Addresses and numbers made up for the test.
     texts = ["mail jo.do@mail1.example.com, or ring +1 (555) 010-9999 now", "host 10.0.0.255 and 10.0.0.256", "card 4111 1111 1111 1111 or 4111 1111 1111 1112",
@@ -100,7 +107,7 @@ def test_languages_and_toxicity_on_held_out_rows(spark, data_dir):
     assert means[1] > means[0] + 0.3
 
 
-@pytest.mark.parametrize("run", [jaccard_join.similar_groups, lambda x: language_model.score(x, "true", filter_bits=1 << 16),
+@pytest.mark.parametrize("run", [jaccard_join.similar_groups, lambda x: language_model.score(x, "true"),
                                  lambda x: personal_data.find(x, personal_data.WideJudge()), lambda x: language_id.identify(x, language_id.fit(x))])
 def test_no_documents_give_no_rows(no_documents, run):
     assert run(no_documents).count() == 0
