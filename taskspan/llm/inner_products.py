@@ -5,7 +5,8 @@ tight box around its vectors.  A box bounds the inner product of a query with
 all that it holds.  A search visits the boxes with the highest bounds first and
 ends when no bound reaches the k-th best score so far.  Queries go through the
 shards in two rounds: the first round searches one shard, and its k-th score is the limit
-from which the others start.
+from which the others start.  A task meets one shard with a bounded share of the queries;
+the vectors of a shard are repeated for each share.
 """
 
 from __future__ import annotations
@@ -85,10 +86,10 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, count: int = 20,
     count as filled up with zeros.  A query doesn't meet the row that it comes
     from.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to
     the smaller ``vec_id``.  Fewer rows give fewer results, no rows none.
-    Scores must fit 64 bits.
+    Scores must fit 64 bits.  A task holds about ``shard_rows`` vectors and as many queries at most.
     """
-    shards = max(1, -(-vectors.count() // shard_rows))
-    blocks = max(1, -(-queries.count() // QUERIES_PER_BLOCK))
+    shards, asked_rows = max(1, -(-vectors.count() // shard_rows)), queries.count()
+    blocks = max(1, -(-asked_rows // QUERIES_PER_BLOCK))
     sharded = vectors.select(F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int").alias("shard"), "row", "vec_id", "vector")
     asked = queries.select(F.pmod(F.xxhash64("row"), F.lit(blocks)).cast("int").alias("block"),
                            F.col("row").alias("query_row"), F.col("vec_id").alias("query_id"), F.col("vector").alias("query_vector"))
@@ -109,15 +110,19 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, count: int = 20,
                                              "score": scores.astype(np.int64)}))
         return pd.concat(results) if results else pd.DataFrame({"query_row": [], "query_id": [], "row": [], "vec_id": [], "score": []}, dtype="int64")
 
-    def search_shards(of: DataFrame) -> DataFrame:
-        return sharded.groupBy("shard").cogroup(of.groupBy("shard")).applyInPandas(search, FOUND_SCHEMA)
+    def search_shards(of: DataFrame, queries_per_shard: int) -> DataFrame:
+        shares = max(1, -(-queries_per_shard // shard_rows))
+        repeated = sharded.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+        dealt = of.withColumn("share", F.pmod(F.xxhash64("query_row", F.lit("share")), F.lit(shares)).cast("int"))
+        return repeated.groupBy("shard", "share").cogroup(dealt.groupBy("shard", "share")).applyInPandas(search, FOUND_SCHEMA)
 
     def best(found: DataFrame) -> DataFrame:
         order = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id", "row")
         return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
 
     # The first shard of a query is set by its block; the k-th score there holds for all shards.
-    first = search_shards(asked.withColumns({"shard": F.pmod("block", F.lit(shards)).cast("int"), "limit": F.lit(None).cast("double")}))
+    first = search_shards(asked.withColumns({"shard": F.pmod("block", F.lit(shards)).cast("int"), "limit": F.lit(None).cast("double")}),
+                          -(-blocks // shards) * QUERIES_PER_BLOCK)
     if shards == 1:
         found = first
     else:
@@ -125,5 +130,5 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, count: int = 20,
         limits = first.groupBy("query_row").agg(F.when(F.count("*") >= count, F.min("score")).cast("double").alias("limit"))
         others = F.array_except(F.sequence(F.lit(0), F.lit(shards - 1)), F.array(F.pmod("block", F.lit(shards)).cast("int")))
         rest = (asked.join(limits, "query_row", "left").withColumn("shard", F.explode(others)))
-        found = first.unionByName(search_shards(rest))
+        found = first.unionByName(search_shards(rest, asked_rows))
     return best(found).select("query_id", "rank", "vec_id", "score")

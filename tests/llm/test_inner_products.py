@@ -1,5 +1,6 @@
 import random
 
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from taskspan.llm.inner_products import top_inner_products
 
 
@@ -33,3 +34,18 @@ def test_large_components_stay_exact_and_few_rows_give_few_results(spark):
     check(spark, [(0, 0, [1])], 20, 100)
     frame = spark.createDataFrame([], "row long, vec_id long, vector array<long>")
     assert top_inner_products(frame, frame).count() == 0
+
+
+def test_no_task_holds_all_queries(spark, monkeypatch):
+    apply = PandasCogroupedOps.applyInPandas
+
+    def apply_to_small_groups(groups, search, schema):
+        def checked(key, own, block):
+            assert len(own) <= 100 and len(block) <= 100, f"{len(own)} vectors and {len(block)} queries in a group"
+            return search(key, own, block)
+
+        return apply(groups, checked, schema)
+
+    monkeypatch.setattr(PandasCogroupedOps, "applyInPandas", apply_to_small_groups)
+    random.seed(4)
+    check(spark, [(i, 5 * i, [random.randint(-20, 20) for _ in range(4)]) for i in range(400)], 3, 60)
