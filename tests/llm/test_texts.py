@@ -77,6 +77,17 @@ def test_personal_data_is_found_and_redacted(spark):
     assert got[4] == ("", None) and got[5] == ("", "") and got[6][0] == got[7][0] == ""
 
 
+def test_disguised_addresses_and_local_phone_numbers_are_found(spark):
+    # Addresses and numbers made up for the test.
+    sample = [f"text {i} has {i * 37} words, write to p{i}@mail{i % 7}.example.com or call +1 (555) 010-{1000 + i}, token a{i * 7919}f" for i in range(200)]
+    judge = personal_data.fit(spark.createDataFrame([(text,) for text in sample], "text string"))
+    texts = {"write to jo.do [at] example [dot] org today": "write to [EMAIL] today", "ask ann(at)mail.example.com": "ask [EMAIL]", "or a.b @ c.example": "or [EMAIL]",
+             "ring (555) 010-9999 now": "ring [PHONE] now", "or 555-010-9999 later": "or [PHONE] later",
+             **{text: text for text in ("on 2023-11-05 at 10:30", "on 05.11.2023 we sold 1 300 000 of 42", "host 10.0.0.256", "token ab566348173212f", "pay 3 @ 1.75 each", "card 4111 1111 1111 1112")}}
+    found = personal_data.find(spark.createDataFrame([(text,) for text in texts], "text string"), judge)
+    assert {r["text"]: r["clean"] for r in found.select("text", personal_data.redact(F.col("text"), F.col("spans")).alias("clean")).collect()} == texts
+
+
 def test_passages_are_found_in_any_case_and_with_marks(spark):
     passage = " ".join(WORDS[:20])
     docs = spark.createDataFrame([(1, "before it " + passage.upper() + " after"), (2, re.sub(r"(w\d+)", r"\1###", passage)), (3, " ".join(WORDS[30:80])), (4, None)],
