@@ -17,14 +17,12 @@ from taskspan.llm.queries import sample_by_id, tokenizer_file
 from taskspan.session import checkpoint_root, new_work_dir
 from taskspan.tables import read_table
 
-TOXIC_FROM = 0.5
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are toxic with a probability of ``TOXIC_FROM`` or more."""
+    """Drop documents that are toxic with a probability of ``toxicity.TOXIC_FROM`` or more."""
     labels = read_table(spark, folder, "labels").where(id_remainder("doc_id", 4) != 2)
     model = toxicity.fit(toxicity.labelled_sample(docs, labels))
-    return toxicity.score(docs, model, score_column="_toxicity").where(F.col("_toxicity") < TOXIC_FROM).select(*docs.columns)
+    return toxicity.score(docs, model, score_column="_toxicity").where(F.col("_toxicity") < toxicity.TOXIC_FROM).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

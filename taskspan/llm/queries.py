@@ -40,13 +40,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
     The model learns from labelled documents of three id classes out of four;
     ``held_out`` marks the fourth.  One row per document: ``doc_id``,
-    ``held_out``, ``score`` and ``predicted`` (1 from a score of 0.3 on).
+    ``held_out``, ``score`` and ``predicted`` (1 from a score of ``toxicity.TOXIC_FROM`` on).
     """
     documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     model = toxicity.fit(toxicity.labelled_sample(documents, labels.where(id_remainder("doc_id", 4) != 2)))
     scored = toxicity.score(documents.select("doc_id", "text"), model, score_column="score")
     return scored.select("doc_id", (id_remainder("doc_id", 4) == 2).alias("held_out"), "score",
-                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+                         (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"))
 
 
 def languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+TOXIC_FROM = 0.3  # texts with this probability or more count as toxic
 # Second-person words of English, German, French and Spanish.
 SECOND_PERSON = ("you", "your", "yours", "yourself", "ihr", "euch", "euer", "dich", "dein", "deine", "vous", "votre", "vos",
                  "toi", "ton", "usted", "ustedes", "eres", "tus")

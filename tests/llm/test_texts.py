@@ -2,6 +2,7 @@ import math
 import re
 from collections import Counter
 
+import corpus_pipeline
 import pytest
 from pyspark.sql import functions as F
 from taskspan.llm import (decontamination, html_extraction, jaccard_join, labelled_pages, language_id, language_model, personal_data,
@@ -118,6 +119,13 @@ def test_languages_and_toxicity_on_held_out_rows(spark, data_dir):
     assert means[1] > means[0] + 0.3
 
 
+def test_corpus_drops_what_counts_as_toxic(spark, small, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit", lambda labelled: None)
+    monkeypatch.setattr(toxicity, "score", lambda docs, model, score_column: docs.withColumn(score_column, F.col("doc_id") / 10))
+    docs = spark.range(10).select(F.col("id").alias("doc_id"), F.lit("a text").alias("text"))
+    assert sorted(r["doc_id"] for r in corpus_pipeline.drop_toxic(spark, docs, small).collect()) == [0, 1, 2]
+
+
 @pytest.mark.parametrize("run", [jaccard_join.similar_groups, lambda x: language_model.score(x, "true"),
                                  lambda x: personal_data.find(x, personal_data.WideJudge()), lambda x: language_id.identify(x, language_id.fit(x))])
 def test_no_documents_give_no_rows(no_documents, run):
