@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taskspan.llm import (byte_bpe, decontamination, html_extraction, inner_products, jaccard_join, labelled_pages, language_id, language_model,
+from taskspan.llm import (byte_bpe, decontamination, filter_audit, html_extraction, inner_products, jaccard_join, labelled_pages, language_id, language_model,
                           personal_data, token_files, toxicity)
 from taskspan.llm.batches import id_remainder
 from taskspan.session import checkpoint_root, new_work_dir
@@ -146,3 +146,9 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark passage: ``doc_id``, ``item_id``, ``similarity``, ``first_word``, ``n_words``."""
     return decontamination.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five document filters remove per source, in all 120 orders of applying them; see :func:`filter_audit.filter_orders`."""
+    checkpoint_root(spark)
+    return filter_audit.filter_orders(filter_audit.survivors(read_table(spark, folder, "documents"), read_table(spark, folder, "labels")))
