@@ -103,11 +103,12 @@ def survivors(documents: DataFrame, labels: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     judged = documents.select("doc_id", F.coalesce("source", F.lit("")).alias("part"), F.unhex(F.sha2(text, 256)).alias("digest"),
                               failed_filters(text).alias("failed")).checkpoint()
-    first = judged.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Joined by document, not by text, so that a text with very many copies is no hot key.
+    first = judged.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("is_first", F.lit(True))
     marks = labels.groupBy("doc_id").agg(*(F.max(F.coalesce(F.col(name) == 1, F.lit(False)).cast("int")).alias(mark)
                                            for name, mark in (("quality", "good"), ("toxic", "toxic"))))
-    repeated = F.when(F.col("doc_id") > F.col("first"), 1 << 4).otherwise(0)
-    words = (judged.join(first, "digest", "left").join(marks, "doc_id", "left")
+    repeated = F.when(F.col("doc_id").isNotNull() & F.col("is_first").isNull(), 1 << 4).otherwise(0)
+    words = (judged.join(first, ["doc_id", "digest"], "left").join(marks, "doc_id", "left")
              .select("part", F.coalesce("good", F.lit(0)).alias("good"), F.coalesce("toxic", F.lit(0)).alias("toxic"), (F.col("failed") + repeated).alias("failed")))
     return (words.mapInArrow(_count_survivors, "part string, filters int, kept long, good long, toxic long")
             .groupBy("part", "filters").agg(*(F.sum(name).alias(name) for name in ("kept", "good", "toxic"))))
