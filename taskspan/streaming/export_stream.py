@@ -15,29 +15,24 @@ def export_files_stream(spark: SparkSession, root: str, export_folder: str, outp
 
     The file source lists only the folder's own ``*.csv`` files (no
     subfolders, no ``.tmp`` or README) and records processed files in the
-    checkpoint.  Each micro-batch writes its cleaned rows and its quarantine
-    under a folder named by the batch id, so a replayed batch overwrites its
+    checkpoint.  Files are read in blocks, so a large one is shared among tasks.
+    Each micro-batch writes its lines, its cleaned rows and its quarantine
+    under folders named by the batch id, so a replayed batch overwrites its
     own output instead of adding to it.  ``file_name`` is the path relative
     to ``root``.
     """
-    base = root.rstrip("/") + "/"
-    folder = base + export_folder
-    reader = spark.readStream.format("text").option("wholetext", "true").option("pathGlobFilter", "*.csv")
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("pathGlobFilter", "*.csv")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    files = reader.load(folder).select(F.input_file_name().alias("_path"), "value")
+    levels = len([part for part in export_folder.split("/") if part]) + 1
+    files = reader.load(f"{root.rstrip('/')}/{export_folder}").select(
+        R.named_path(levels).alias("file_name"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        text = F.regexp_replace("value", "\n$", "")
-        local = F.regexp_replace(F.col("_path"), "^file:(//)?", "")
-        rel = F.when(local.startswith(base), F.substring(local, len(base) + 1, 1 << 20)).otherwise(local)
-        lines = batch.select(rel.alias("file_name"), F.posexplode(F.split(text, "\n", -1)).alias("_i", "line")) \
-            .select("file_name", (F.col("_i") + 1).cast("long").alias("line_no"), "line").persist()
-        try:
-            R.ingest_exports(lines, export_folder).write.mode("overwrite").parquet(f"{output}/picks/batch={batch_id}")
-            R.quarantine(lines, export_folder).write.mode("overwrite").parquet(f"{output}/quarantine/batch={batch_id}")
-        finally:
-            lines.unpersist()
+        lines = R.number_lines(batch, f"{output}/lines/batch={batch_id}")
+        R.ingest_exports(lines, export_folder).write.mode("overwrite").parquet(f"{output}/picks/batch={batch_id}")
+        R.quarantine(lines, export_folder).write.mode("overwrite").parquet(f"{output}/quarantine/batch={batch_id}")
+
     w = files.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
