@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taskspan import schema as S
+from taskspan import tables
 from taskspan.operators import metrics
 from taskspan.operators import model as M
 from taskspan.operators import outliers as O
-from taskspan.operators.correlation import category_levels
+from taskspan.operators.enrich import volume_weight_product
+from taskspan.operators.encoding import FEATURES, encode, feature_names, fit_encoder
 from taskspan.operators.quantiles import group_quantiles
 from taskspan.operators.ranking import with_one_row_left
+from taskspan.plans.exports import LANDING_FOLDER
 from taskspan.plans.inputs import enriched_picks
 from taskspan.session import checkpoint_root, new_work_dir
+from taskspan.sources import raw_exports
+from taskspan.tables import read_or_empty
 
 INSPECTION_SAMPLE = 10_000
 SAMPLE_SEED = 55
@@ -111,20 +118,46 @@ class ModelRun:
     scores: DataFrame
 
 
+def _encoded(spark: SparkSession, folder: str, zero_for_missing: bool = False, split: tuple[float, ...] | None = None) -> tuple[DataFrame, list[str]]:
+    """The encoded picks of the year with outlier flags and, if wanted, their split, and the names of the features."""
+    rows = _with_flags(_enriched_checkpoint(spark, folder)).withColumn("day", F.to_date(S.START))
+    rows = (M.chronological_split(rows, split) if split else rows).checkpoint()
+    encoder = fit_encoder(rows, M.MATRIX_NUMERIC, zero_for_missing=zero_for_missing)
+    kept = [S.PICK_ID, "day", S.TARGET, *(["split"] if split else [])]
+    return encode(rows, encoder).select(*kept, FEATURES), feature_names(encoder)
+
+
 def train_and_score(spark: SparkSession, folder: str, fractions: tuple[float, ...] = (0.5, 0.5),
                     fill_nulls: bool = False, metric: str = "banded_accuracy_macro",
                     margins: tuple[float, ...] = (1.0, 1.5, 2.0),
                     settings: M.ForestSettings | None = None) -> ModelRun:
-    """Flag outliers, build the matrix, split by date, fit the forest, predict test days and score them."""
-    enriched = _enriched_checkpoint(spark, folder)
-    matrix, names = M.model_matrix(_with_flags(enriched), category_levels(enriched, S.BOX_TYPE), fill_nulls)
-    split = M.chronological_split(matrix, fractions).checkpoint(eager=True)
-    model = M.fit_forest(split.where(F.col("split") == "train"), len(names), settings)
-    preds = M.predict_seconds(model, split.where(F.col("split") == "test"), len(names))
-    pairs = preds.select(F.col("truth").alias(metrics.T_COL), F.col("prediction").alias(metrics.P_COL))
-    # Every row tells how many test rows were scored, also where zero truths take no part.
-    scores = metrics.score_sweep(pairs, [], metric, margins).withColumn("n_pairs", F.max("n_pairs").over(Window.partitionBy()))
-    return ModelRun(model, names, preds, scores)
+    """Flag outliers, build the matrix, split by date, fit the forest, predict test days and score them.
+
+    The forest, the predictions and the scores are stored below ``spark.checkpoint.dir``.  The
+    same picks and settings give the same forest, so a later call reads what is stored.
+    """
+    settings = settings or M.ForestSettings()
+    log = tables.pick_log(spark, folder)
+    content = F.xxhash64(*log.columns)
+    content = log.agg(F.count("*"), F.bit_xor(content), F.sum(content.cast("decimal(20)"))).first()
+    wanted = repr((tuple(content), fractions, fill_nulls, metric, margins, settings))
+    done = f"{checkpoint_root(spark).rstrip('/')}/taskspan/forests/{hashlib.sha256(wanted.encode()).hexdigest()}"
+    found = read_or_empty(spark, done, "path string, names array<string>").first()
+    if found is None:
+        path = new_work_dir(spark, "duration_model")
+        rows, names = _encoded(spark, folder, fill_nulls, fractions)
+        model = M.fit_forest(rows.where("split = 'train'"), settings)
+        model.write().save(f"{path}/forest")
+        M.predict_seconds(model, rows.where("split = 'test'")).select(S.PICK_ID, F.col(S.TARGET).alias("truth"), "prediction").write.parquet(f"{path}/predictions")
+        pairs = spark.read.parquet(f"{path}/predictions").select(F.col("truth").alias(metrics.T_COL), F.col("prediction").alias(metrics.P_COL))
+        # Every row tells how many test rows were scored, also where zero truths take no part.
+        scores = metrics.score_sweep(pairs, [], metric, margins).withColumn("n_pairs", F.max("n_pairs").over(Window.partitionBy()))
+        scores.select("metric", "margin", "value", "n_pairs").write.parquet(f"{path}/scores")
+        # Written last, so that what it points to is complete.
+        spark.createDataFrame([(path, names)], "path string, names array<string>").coalesce(1).write.mode("append").parquet(done)
+        found = path, names
+    path, names = found
+    return ModelRun(RandomForestRegressionModel.load(f"{path}/forest"), list(names), spark.read.parquet(f"{path}/predictions"), spark.read.parquet(f"{path}/scores"))
 
 
 def forest_test_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,20 +169,62 @@ def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return M.feature_importance(run.model, run.names, spark)
 
 
-def _store(spark: SparkSession, run: ModelRun, name: str) -> DataFrame:
-    path = new_work_dir(spark, name)
-    run.model.write().overwrite().save(f"{path}/forest")
-    run.scores.write.mode("overwrite").parquet(f"{path}/scores")
-    return spark.read.parquet(f"{path}/scores").select("metric", "margin", "value", "n_pairs")
-
-
 def duration_model_train_score(spark: SparkSession, folder: str) -> DataFrame:
-    """The library's modelling job; keeps the forest and writes the score table."""
-    return _store(spark, train_and_score(spark, folder), "duration_model")
+    """The whole modelling job; keeps the forest and the score table."""
+    return train_and_score(spark, folder).scores
 
 
 def duration_model_long_window(spark: SparkSession, folder: str) -> DataFrame:
     """The long-window variant: fractions 0.7 and 0.7, zero-filled nulls, pooled accuracy at five margins."""
-    run = train_and_score(spark, folder, fractions=(0.7, 0.7), fill_nulls=True, metric="banded_accuracy_pooled",
-                          margins=(1.0, 1.5, 2.0, 3.0, 5.0))
-    return _store(spark, run, "duration_model_long_window")
+    return train_and_score(spark, folder, fractions=(0.7, 0.7), fill_nulls=True, metric="banded_accuracy_pooled", margins=(1.0, 1.5, 2.0, 3.0, 5.0)).scores
+
+
+def walk_forward_backtest(spark: SparkSession, folder: str, settings: M.ForestSettings | None = None) -> DataFrame:
+    """How well forecasts hold through the year: each month scored by a forest that has learnt from all days before it.
+
+    One row per month with training rows: ``month``, ``n_train``, ``n_scored``, ``accuracy`` (banded, at
+    one second), ``mape`` and ``medape``.
+    """
+    rows, _ = _encoded(spark, folder)
+    forecasts = M.walk_forward(rows, f"{new_work_dir(spark, 'walk_forward')}/forecasts", settings)
+    groups = ["month", "n_train"]
+    sweep = metrics.score_sweep(forecasts, groups, "banded_accuracy_macro", (1.0,))
+    scored = forecasts.groupBy(*groups).agg(F.count("*").alias("n_scored"))
+    value = {name: F.max(F.when(F.col("metric") == name, F.col("value"))) for name in ("banded_accuracy_macro", "mape", "medape")}
+    scores = sweep.groupBy(*groups).agg(value["banded_accuracy_macro"].alias("accuracy"), value["mape"].alias("mape"), value["medape"].alias("medape"))
+    return scored.join(scores, groups).select("month", "n_train", "n_scored", "accuracy", "mape", "medape")
+
+
+# What an export line tells about a pick before it starts.
+KNOWN_BEFORE = [S.QUANTITY, S.WEIGHT, S.VOLUME, S.SLOT, S.PRODUCT]
+
+
+def save_forecaster(picks: DataFrame, path: str, settings: M.ForestSettings | None = None) -> None:
+    """Fit a forest on picks with their times and save it to ``path`` together with its encoding.
+
+    It needs only what is known before a pick starts; missing numbers count as 0.
+    """
+    rows = picks.where(F.col(S.TARGET) > 0).select(S.PICK_ID, S.TARGET, S.BOX_TYPE, *KNOWN_BEFORE).checkpoint()
+    encoder = fit_encoder(rows, KNOWN_BEFORE, zero_for_missing=True)
+    forest = M.fit_forest(encode(rows, encoder), settings)
+    PipelineModel([*encoder.stages, forest]).write().save(path)
+
+
+def forecast_lines(lines: DataFrame, export_folder: str, path: str) -> DataFrame:
+    """Forecast the pick time of every accepted export line by the model saved at ``path``.
+
+    Columns: ``source_file``, ``line_no``, ``los_pick_id``, ``predicted_seconds``.  Stamps
+    are not read, so lines without valid ones get a forecast too.
+    """
+    picks = raw_exports.typed_rows(lines, export_folder, ("line_no",)).withColumn(S.PRODUCT, volume_weight_product())
+    scored = PipelineModel.load(path).transform(picks)
+    return scored.select(S.SOURCE_FILE, "line_no", S.PICK_ID, F.exp("prediction").alias("predicted_seconds"))
+
+
+def forecast_new_exports(spark: SparkSession, folder: str, export_folder: str = LANDING_FOLDER, settings: M.ForestSettings | None = None) -> DataFrame:
+    """Learn from all picks of the year, save the model, and forecast the picks of new export files by the reloaded model."""
+    path = new_work_dir(spark, "forecaster")
+    checkpoint_root(spark)
+    save_forecaster(enriched_picks(spark, folder), f"{path}/model", settings)
+    forecast_lines(tables.pick_export_lines(spark, folder), export_folder, f"{path}/model").write.parquet(f"{path}/forecasts")
+    return spark.read.parquet(f"{path}/forecasts")
