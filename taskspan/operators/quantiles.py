@@ -1,32 +1,30 @@
 """Exact and approximate quantiles per group, in bounded memory per task.
 
-``F.median`` / ``F.percentile`` keep every value of a group in one task's
-buffer.  Pick durations are nearly unique and one group (a box type, the hot
-article, a whole year) can hold a large share of all rows, so the exact
-operator here selects ranks from a range-partitioned sort instead:
-
-1. project to ``(keys, value)`` and range-partition on ``(keys, value)``; the
-   partitioner samples the composite key, so a hot group is split across many
-   partitions, and sort within each partition;
-2. tag each row with its partition and a running position;
-3. count rows per (partition, group) chunk and turn the counts into the
-   starting rank of each chunk with a window over the small chunk table;
-4. map each wanted rank (``floor`` and ``ceil`` of ``(n - 1) * p``) to the
-   position of the row holding it and join those few rows back;
-5. interpolate ``(1 - frac) * lo + frac * hi``, rounded once.
-
-One shuffle of the narrow projection, stored in the checkpoint folder for both
-uses; no group held whole in memory, exact results.
+``F.median`` / ``F.percentile`` keep every value of a group in one task's buffer.  Pick
+durations are nearly unique and one group (a box type, the hot article, a whole year) can hold
+a large share of all rows, so the exact operator narrows the values down instead of sorting them:
+
+1. a mergeable sketch per large group brackets each wanted rank between two values;
+2. one aggregation counts the rows per value inside the brackets and, between brackets,
+   all rows together; a few of 10,000 rows of a large group lie inside;
+3. running sums over these counts give the rows at the ranks ``floor`` and ``ceil`` of ``(n - 1) * p``;
+4. interpolate ``(1 - frac) * lo + frac * hi``, rounded once.
+
+The narrow projection is stored once for both passes; no group is held or sorted whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+from operator import and_, or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taskspan.session import checkpoint_root
 
-_V, _PID, _POS = "_q_value", "_q_pid", "_q_pos"
+# The sketches' rank error is at most 1 / ACCURACY of a group; brackets are twice as wide to either side.
+ACCURACY = 10_000
 
 
 _SPLIT = 134217729.0  # 2**27 + 1, Dekker's splitting constant for doubles
@@ -62,68 +60,48 @@ def _interpolate(df: DataFrame, lo: str, hi: str, frac: str, out: str) -> DataFr
 
 
 def group_quantiles(df: DataFrame, keys: list[str], value: str, probs: dict[str, float], *,
-                    count_name: str = "n", bounded_groups: bool = True,
-                    partitions: int | None = None) -> DataFrame:
+                    count_name: str = "n", accuracy: int = ACCURACY) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per group of ``keys``.
 
     Returns ``keys + [count_name] + list(probs)``: the non-null count and one
     column per named probability, interpolated at 0-based position
     ``(n - 1) * p`` of the sorted non-null values (so ``0.5`` is the mean of
     the two middle values for an even count).  Groups without values are
-    absent.  ``bounded_groups`` says the number of groups is small by
-    construction (box types, hours, days, model versions, a handful of chosen
-    keys), which lets the table of wanted ranks be broadcast; otherwise it is
-    joined with a shuffle.
+    absent; a null key is a group.  ``accuracy`` changes the work, not the result.
     """
-    spark = df.sparkSession
-    kcols = list(keys)
-    src = df
-    if not kcols:
-        src = df.withColumn("_q_all", F.lit(0))
-        kcols = ["_q_all"]
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base = src.select(*kcols, F.col(value).cast("double").alias(_V)).where(F.col(_V).isNotNull())
-    ordered = (
-        base.repartitionByRange(n_parts, *[F.col(k).asc_nulls_first() for k in kcols], F.col(_V).asc())
-        .sortWithinPartitions(*[F.col(k).asc_nulls_first() for k in kcols], F.col(_V).asc())
-        .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_POS, F.monotonically_increasing_id())
-    )
-    # Stored, because a second evaluation may draw other range boundaries and so other positions.
-    checkpoint_root(spark)
-    ordered = ordered.checkpoint()
-    chunks = ordered.groupBy(_PID, *kcols).agg(F.min(_POS).alias("_first"), F.count(F.lit(1)).alias("_c"))
-    by_group = Window.partitionBy(*kcols)
-    before = by_group.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    chunks = chunks.withColumns({
-        "_start": F.coalesce(F.sum("_c").over(before), F.lit(0)),
-        "_n": F.sum("_c").over(by_group),
-    })
-    specs = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(float(p)).alias("p")) for name, p in probs.items()])
-    wanted = chunks.select("*", F.explode(specs).alias("_s")).select(
-        "*", F.col("_s.name").alias("_qname"), ((F.col("_n") - 1) * F.col("_s.p")).alias("_at"))
-    wanted = wanted.select(
-        "*", F.explode(F.array_distinct(F.array(F.floor("_at"), F.ceil("_at")))).alias("_k"))
-    wanted = wanted.where((F.col("_k") >= F.col("_start")) & (F.col("_k") < F.col("_start") + F.col("_c")))
-    wanted = wanted.select(
-        (F.col("_first") + (F.col("_k") - F.col("_start"))).alias(_POS), "_qname", "_k", "_at", "_n")
-    side = F.broadcast(wanted) if bounded_groups else wanted
-    picked = ordered.join(side, _POS)
-    at_rank = picked.groupBy(*kcols, "_qname").agg(
-        F.first("_n").alias("_n"),
-        F.first("_at").alias("_at"),
-        F.max(F.when(F.col("_k") == F.floor("_at"), F.col(_V))).alias("_lo"),
-        F.max(F.when(F.col("_k") == F.ceil("_at"), F.col(_V))).alias("_hi"),
-    )
-    frac = F.col("_at") - F.floor("_at")
-    interpolated = _interpolate(at_rank.withColumn("_frac", frac), "_lo", "_hi", "_frac", "_val")
-    wide = interpolated.groupBy(*kcols).agg(
-        F.first("_n").alias(count_name),
-        *[F.max(F.when(F.col("_qname") == name, F.col("_val"))).alias(name) for name in probs],
-    )
-    if not keys:
-        wide = wide.drop("_q_all")
-    return wide
+    checkpoint_root(df.sparkSession)
+    groups = [f"_key{at}" for at in range(len(keys))] or ["_key0"]
+    own = [F.col(key).alias(name) for key, name in zip(keys, groups)] or [F.lit(0).alias("_key0")]
+    rows = df.select(*own, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull()).checkpoint()
+
+    # Smaller groups are taken whole, so that the sketches' error is some rows at least.
+    around = [min(max(p + side / accuracy, 0.0), 1.0) for p in probs.values() for side in (-2, 2)]
+    cuts = (rows.groupBy(*[F.col(name).alias(f"_of{name}") for name in groups])
+            .agg(F.count("*").alias("_n"), F.percentile_approx("_v", around, accuracy).alias("_cuts")).where(F.col("_n") >= 4 * accuracy).drop("_n"))
+    same = reduce(and_, (F.col(name).eqNullSafe(F.col(f"_of{name}")) for name in groups))
+    brackets = [(F.get("_cuts", F.lit(2 * at)), F.get("_cuts", F.lit(2 * at + 1))) for at in range(len(probs))]
+    outside = F.col("_cuts").isNotNull() & ~reduce(or_, (F.col("_v").between(*bracket) for bracket in brackets))
+    below = F.array_max(F.array(F.lit(float("-inf")), *(F.when(high < F.col("_v"), high) for _, high in brackets)))
+    counts = (rows.join(cuts, same, "left").select(*groups, F.when(outside, below).otherwise(F.col("_v")).alias("_v"), outside.alias("_outside"))
+              .groupBy(*groups, "_v", "_outside").agg(F.count("*").alias("_rows")))
+
+    group = Window.partitionBy(*groups)
+    ranked = counts.withColumns({"_end": F.sum("_rows").over(group.orderBy("_v", "_outside").rowsBetween(Window.unboundedPreceding, 0)),
+                                 "_n": F.sum("_rows").over(group)})
+    found = F.when(F.col("_outside"), F.raise_error(F.lit("a rank lies outside its bracket")).cast("double")).otherwise(F.col("_v"))
+
+    def at_rank(rank: Column) -> Column:
+        return F.max(F.when((rank < F.col("_end")) & (rank >= F.col("_end") - F.col("_rows")), found))
+
+    places = {name: (F.col("_n") - 1) * F.lit(float(p)) for name, p in probs.items()}
+    values = ranked.groupBy(*groups, "_n").agg(*(at_rank(end(place)).alias(f"_{side}{at}") for at, place in enumerate(places.values())
+                                                 for side, end in (("lo", F.floor), ("hi", F.ceil))))
+    each = values.select(*groups, "_n", F.inline(F.array(*(
+        F.struct(F.lit(name).alias("_name"), F.col(f"_lo{at}").alias("_lo"), F.col(f"_hi{at}").alias("_hi"), (place - F.floor(place)).alias("_frac"))
+        for at, (name, place) in enumerate(places.items())))))
+    wide = _interpolate(each, "_lo", "_hi", "_frac", "_value").groupBy(*groups).agg(
+        F.first("_n").alias(count_name), *(F.max(F.when(F.col("_name") == name, F.col("_value"))).alias(name) for name in probs))
+    return wide.select(*(F.col(name).alias(key) for key, name in zip(keys, groups)), count_name, *probs)
 
 
 def group_medians(df: DataFrame, keys: list[str], value: str, name: str = "median", **kw) -> DataFrame:

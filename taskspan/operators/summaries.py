@@ -223,8 +223,7 @@ def article_duration_profile(df: DataFrame, min_picks: int = 50, target: str = S
     agg = rows.groupBy(S.ARTICLE_ID).agg(F.count(F.lit(1)).alias("n_picks"), F.avg(S.QUANTITY).alias("mean_to_pick"))
     frequent = agg.where(F.col("n_picks") > min_picks)
     chosen = rows.join(frequent.select(S.ARTICLE_ID), S.ARTICLE_ID, "left_semi")
-    q = group_quantiles(chosen, [S.ARTICLE_ID], target, {"median_seconds": 0.5, "p90_seconds": 0.9},
-                        bounded_groups=False).drop("n")
+    q = group_quantiles(chosen, [S.ARTICLE_ID], target, {"median_seconds": 0.5, "p90_seconds": 0.9}).drop("n")
     return frequent.join(q, S.ARTICLE_ID).select(S.ARTICLE_ID, "n_picks", "median_seconds", "p90_seconds",
                                                  "mean_to_pick")
 

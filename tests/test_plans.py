@@ -1,6 +1,7 @@
 import re
 
 from taskspan.plans import picks
+from taskspan.plans.inputs import enriched_picks
 
 
 def _plan(df):
@@ -9,8 +10,11 @@ def _plan(df):
 
 
 def test_flagship_plan_stays_on_the_jvm_and_prunes_columns(spark, small):
-    plan = _plan(picks.median_seconds_by_box_type(spark, small))
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+    # The quantiles store their narrow input first; what fills that store is a plan of its own.
+    stored = enriched_picks(spark, small).select("box_type", "pick_diff_seconds")
+    plan = _plan(stored)
+    for part in (plan, _plan(picks.median_seconds_by_box_type(spark, small))):
+        assert "BatchEvalPython" not in part and "ArrowEvalPython" not in part
     # the unnamed export column is never read
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas and all("unnamed_11" not in s for s in schemas)

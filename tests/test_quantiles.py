@@ -29,8 +29,8 @@ def test_global_and_even_count_median(spark):
 
 def test_result_does_not_depend_on_partitioning(spark):
     df = spark.range(0, 2001).select((F.col("id") % 7).alias("g"), (F.col("id") * 1.5).alias("v"))
-    a = sorted(group_quantiles(df, ["g"], "v", {"m": 0.5}, partitions=3).collect())
-    b = sorted(group_quantiles(df.repartition(11), ["g"], "v", {"m": 0.5}, partitions=17).collect())
+    a = sorted(group_quantiles(df.repartition(3), ["g"], "v", {"m": 0.5}, accuracy=20).collect())
+    b = sorted(group_quantiles(df.repartition(17), ["g"], "v", {"m": 0.5}).collect())
     assert a == b
 
 
@@ -56,3 +56,30 @@ def test_interpolation_rounds_like_duckdb(spark):
     exp = con.execute(sql).df().set_index("g").sort_index()
     for k in probs:
         assert (got[k].values == exp[k].values).all(), k
+
+
+def test_narrowed_ranks_equal_sorted_ones(spark):
+    """Groups far above the size from which ranks are bracketed, with ties, extremes and a null key."""
+    rng = np.random.default_rng(11)
+    values = {"ties": np.round(rng.exponential(3, 9000)), "even": np.arange(8000.0), "two": np.repeat([1.0, 2.0], 4000), "wide": rng.normal(0, 1e9, 5001), None: rng.random(6000),
+              "few": np.array([5.0, 1.0])}
+    pdf = pd.DataFrame([(group, float(value)) for group, found in values.items() for value in found], columns=["g", "v"])
+    probs = {"least": 0.0, "low": 0.001, "q25": 0.25, "median": 0.5, "near": 0.5005, "p90": 0.9, "most": 1.0}
+    found = {row["g"]: row for row in group_quantiles(spark.createDataFrame(pdf).repartition(7), ["g"], "v", probs, accuracy=200).collect()}
+    assert set(found) == set(values)
+    for group, wanted in values.items():
+        assert np.allclose([found[group][name] for name in probs], np.quantile(wanted, list(probs.values())), rtol=1e-12), group
+
+
+def test_large_groups_are_counted_not_sorted(spark):
+    """Of a large group only the values near the wanted ranks are told apart."""
+    rows = spark.range(100_000).select(F.col("id").cast("double").alias("v"))
+    result = group_quantiles(rows, [], "v", {"m": 0.5}, accuracy=1000)
+    assert result.first()["m"] == 49999.5
+    plan = result._jdf.queryExecution().executedPlan()
+    aggregate = plan.toString()
+    assert "percentile_approx" in aggregate and "rangepartitioning" not in aggregate
+
+
+def test_no_values(spark):
+    assert group_quantiles(spark.createDataFrame([(None,)], "v double"), [], "v", {"m": 0.5}).isEmpty()
