@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from taskspan import schema as S
 from taskspan.operators import metrics
-from taskspan.operators.cleaning import clean_picks, parse_stamps
+from taskspan.operators.cleaning import clean_picks
 from taskspan.operators.upsert import DELIVERY_ORDER
 from taskspan.sources.keyed_table import KeyedTable
 
@@ -40,9 +40,9 @@ def deliveries_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, (S.PICK_ID,), DELIVERY_ORDER)
 
 
-def current_from_state(spark: SparkSession, state: str) -> DataFrame:
-    """The cleaned current pick table from the stored deliveries."""
-    return clean_picks(deliveries_table(spark, state).read())
+def current_from_state(spark: SparkSession, state: str, wanted: DataFrame | None = None) -> DataFrame:
+    """The cleaned current pick table from the stored deliveries, or its rows of the ``wanted`` pick ids."""
+    return clean_picks(deliveries_table(spark, state).read(wanted))
 
 
 def upsert_stream(spark: SparkSession, source: str, schema, state: str, checkpoint: str,
@@ -73,27 +73,32 @@ def hourly_stats_stream(spark: SparkSession, source: str, schema, state: str, st
                         max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep hourly box-type stats current, late deliveries and corrections included.
 
-    Before each merge, the days that it touches are stored: those of the new
-    deliveries and those of the same picks' current rows.  Afterwards these days are
-    recomputed from the current table, and only their partitions of the stats are
-    replaced.  A replayed batch still finds the days stored by its first attempt.
+    A second table holds the picks by day.  A batch changes only its own picks there: where
+    they were before, which is stored ahead of the merge, and where they are now.  Then the
+    days touched are summed up again, from their blocks of that table, and only their
+    partitions of the stats are replaced.  Other history is not read.
     """
+    by_day = KeyedTable(spark, f"{state}/by_day", ("_day", S.PICK_ID), ("_batch",), blocks="_day")
+    place = f"_day date, {S.PICK_ID} long"
+
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        table, touched = deliveries_table(spark, state), f"{state}/touched_days/batch={batch_id}"
+        table, before = deliveries_table(spark, state), f"{state}/days_before/batch={batch_id}"
         rows = batch.drop(S.UNNAMED).persist()
         try:
-            old = table.read()
-            if old is not None:
-                rows_and_old = rows.select(S.START).union(old.join(rows.select(S.PICK_ID).distinct(), S.PICK_ID, "left_semi").select(S.START))
-            else:
-                rows_and_old = rows.select(S.START)
-            days = parse_stamps(rows_and_old.withColumn(S.END, F.col(S.START))).select(F.to_date(S.START).alias("_day"))
-            days.where("_day is not null").distinct().write.mode("append").parquet(touched)
-            table.merge(rows)
+            picks = rows.select(S.PICK_ID).distinct()
+            if not table.holds(batch_id):
+                known = table.read(picks)
+                old = spark.createDataFrame([], place) if known is None else clean_picks(known).select(F.to_date(S.START).alias("_day"), S.PICK_ID)
+                old.write.mode("overwrite").parquet(before)
+                table.merge(rows, tag=batch_id)
+            now = current_from_state(spark, state, picks).select(F.to_date(S.START).alias("_day"), S.PICK_ID, S.START, S.BOX_TYPE, S.TARGET)
+            left = spark.read.schema(place).parquet(before).join(now, ["_day", S.PICK_ID], "left_anti")  # rows without a start: no longer on that day
+            changes = now.unionByName(left, allowMissingColumns=True).withColumn("_batch", F.lit(batch_id).cast("long")).checkpoint()
+            by_day.merge(changes, tag=batch_id)
         finally:
             rows.unpersist()
-        affected = spark.read.schema("_day date").parquet(touched).distinct()
-        current = current_from_state(spark, state).withColumn("_day", F.to_date(S.START)).join(affected, "_day", "left_semi")
+        affected = changes.select("_day").distinct()
+        current = by_day.read(affected).where(F.col(S.START).isNotNull())
         # one marker row per touched day, so a day whose picks all disappeared is still rewritten
         out = hourly_box_stats(current).withColumn("_day", F.to_date("hour_start")).unionByName(affected, allowMissingColumns=True)
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_day").parquet(stats)
@@ -128,17 +133,49 @@ def read_alerts(spark: SparkSession, alerts: str) -> DataFrame:
     return alerts_table(spark, alerts).read().select(*ALERT_COLUMNS)
 
 
-def forecast_accuracy_stream(spark: SparkSession, source: str, schema, picks: DataFrame, state: str, result: str,
+SWEEP_MARGINS = (1.0, 1.5, 2.0)
+
+
+def scored_forecasts_table(spark: SparkSession, state: str) -> KeyedTable:
+    """The latest forecast per pick and model version, with the pick's time."""
+    return KeyedTable(spark, f"{state}/forecasts", (S.PICK_ID, "model_version"), ("created_at", "forecast_id"))
+
+
+def forecast_accuracy_stream(spark: SparkSession, source: str, schema, picks: DataFrame, state: str,
                              checkpoint: str, max_files: int | None = None,
                              available_now: bool = True) -> StreamingQuery:
-    """Merge delivered forecasts by (pick, model version) and keep the score sweep current."""
-    from taskspan.plans.forecasts import MODEL, forecasts_table
+    """Merge delivered forecasts by (pick, model version) and keep what their scores are made of.
+
+    Each batch stores the sums of the pairs that it brings less those of the pairs that
+    it replaces, and reads no others.  Read the scores with :func:`read_forecast_accuracy`.
+    """
+    keys = [S.PICK_ID, "model_version"]
+
+    def pairs(rows: DataFrame) -> DataFrame:
+        return metrics.usable_pairs(rows.where(F.col(metrics.T_COL).isNotNull()).withColumnRenamed("predicted_seconds", metrics.P_COL))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        table = forecasts_table(spark, state)
-        table.merge(batch)
-        latest = table.read()
-        pairs = latest.join(picks.select(S.PICK_ID, S.TARGET), S.PICK_ID).select(
-            MODEL, F.col(S.TARGET).alias(metrics.T_COL), F.col("predicted_seconds").alias(metrics.P_COL))
-        metrics.score_sweep(metrics.usable_pairs(pairs), [MODEL]).write.mode("overwrite").parquet(result)
+        table, replaced = scored_forecasts_table(spark, state), f"{state}/replaced/batch={batch_id}"
+        rows = batch.join(picks.select(S.PICK_ID, F.col(S.TARGET).alias(metrics.T_COL)), S.PICK_ID, "left").persist()
+        try:
+            wanted = rows.select(*keys).distinct()
+            if not table.holds(batch_id):
+                old = table.read(wanted)
+                (rows.limit(0) if old is None else old).write.mode("overwrite").parquet(replaced)
+                table.merge(rows, tag=batch_id)
+            new = metrics.score_sums(pairs(table.read(wanted)), ["model_version"], SWEEP_MARGINS)
+            old = metrics.score_sums(pairs(spark.read.schema(rows.schema).parquet(replaced)), ["model_version"], SWEEP_MARGINS)
+            less = old.select("model_version", *((-F.col(name)).alias(name) for name in old.columns if name != "model_version"))
+            new.unionByName(less).coalesce(1).write.mode("overwrite").parquet(f"{state}/sums/batch={batch_id}")
+        finally:
+            rows.unpersist()
     return _start(_stream(spark, source, schema, max_files), update, checkpoint, available_now)
+
+
+def read_forecast_accuracy(spark: SparkSession, state: str) -> DataFrame:
+    """The score sweep of all forecasts so far: accuracies and ``mape`` from the stored sums, ``medape`` from the pairs."""
+    sums = metrics.scores_of_sums(spark.read.parquet(f"{state}/sums").drop("batch"), ["model_version"], SWEEP_MARGINS)
+    pairs = metrics.usable_pairs(scored_forecasts_table(spark, state).read().where(F.col(metrics.T_COL).isNotNull()).withColumnRenamed("predicted_seconds", metrics.P_COL))
+    median = metrics.medape(pairs, ["model_version"]).select(
+        "model_version", F.lit("medape").alias("metric"), F.lit(None).cast("double").alias("margin"), F.col("medape").alias("value"), "n_pairs")
+    return sums.unionByName(median)

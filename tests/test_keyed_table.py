@@ -1,7 +1,9 @@
 import datetime as dt
+import re
 
 import pytest
 from helpers import RAW_SCHEMA, raw_row
+from taskspan.operators import metrics
 from taskspan.sources import keyed_table
 from taskspan.sources.keyed_table import KeyedTable
 from taskspan.streaming import pick_streams
@@ -69,3 +71,33 @@ def test_an_alert_shows_the_earliest_long_delivery_of_all_batches(spark, tmp_pat
         land(spark, [raw_row(1, "2020-06-01-10.0.0.0", end, exported=dt.datetime(2020, 6, day))], landing)
         pick_streams.long_pick_alerts_stream(spark, landing, spark.createDataFrame([], RAW_SCHEMA).schema, alerts, checkpoint).awaitTermination()
     assert [row["pick_diff_seconds"] for row in pick_streams.read_alerts(spark, alerts).collect()] == [1200.0]
+
+
+def test_a_lookup_reads_only_the_blocks_of_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), ("id",), ("at",))
+    step = keyed_table.BLOCK_KEYS
+    table.merge(spark.createDataFrame([(1, 1, "a"), (step + 1, 1, "b"), (step + 2, 1, "c"), (5 * step, 1, "d")], SCHEMA), tag=7)
+    table.merge(spark.createDataFrame([(step + 1, 2, "e")], SCHEMA))
+    found = table.read(spark.createDataFrame([(step + 1,), (9 * step,)], "id long"))
+    assert sorted(map(tuple, found.collect())) == [(step + 1, 2, "e")]
+    filters = re.findall(r"PartitionFilters: \[([^]]*)", found._jdf.queryExecution().executedPlan().toString())
+    assert filters and all("_block" in blocks and "1,9" in blocks.replace(" ", "") for blocks in filters)
+    assert not table.holds(7) and rows_of(table)[0] == (1, 1, "a")
+
+
+def test_a_replaced_forecast_takes_its_score_back(spark, tmp_path):
+    landing, state, checkpoint = (str(tmp_path / name) for name in ("landing", "state", "checkpoint"))
+    picks = spark.createDataFrame([(1, 5.0), (2, 15.0), (3, 30.0), (4, 0.0)], "los_pick_id long, pick_diff_seconds double")
+    schema = "forecast_id long, los_pick_id long, model_version string, predicted_seconds double, created_at timestamp_ntz"
+    at = dt.datetime(2020, 7, 1)
+    batches = [[(1, 1, "m", 50.0, at), (2, 2, "m", 15.5, at), (3, 3, "m", 31.0, at), (4, 9, "m", 1.0, at)],
+               [(5, 1, "m", 5.5, at + dt.timedelta(1)), (6, 4, "m", 3.0, at), (7, 2, "m", 99.0, at - dt.timedelta(1)), (8, 3, "n", None, at)]]
+    for number, batch in enumerate(batches):
+        spark.createDataFrame(batch, schema).write.mode("append").parquet(landing)
+        pick_streams.forecast_accuracy_stream(spark, landing, spark.createDataFrame([], schema).schema, picks, state, checkpoint).awaitTermination()
+        found = {(row["metric"], row["margin"]): (row["value"], row["n_pairs"]) for row in pick_streams.read_forecast_accuracy(spark, state).collect()}
+        latest = [(5.0, 50.0), (15.0, 15.5), (30.0, 31.0)] if number == 0 else [(5.0, 5.5), (15.0, 15.5), (30.0, 31.0), (0.0, 3.0)]
+        pairs = spark.createDataFrame([("m", *pair) for pair in latest], "model_version string, truth double, prediction double")
+        for row in metrics.score_sweep(pairs, ["model_version"]).collect():
+            value, n = found[row["metric"], row["margin"]]
+            assert n == row["n_pairs"] and (value == pytest.approx(row["value"]))
