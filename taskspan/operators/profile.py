@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, types as T
+from pyspark.sql import Column, DataFrame, types as T
 from pyspark.sql import functions as F
 
 from taskspan import schema as S
@@ -80,3 +80,44 @@ def profile_top_values(df: DataFrame, k: int = 10, exclude: list[str] | None = N
     out = with_one_row(top, total)
     return out.select("column_name", F.col("rank").cast("int").alias("rank"), "value_num", "value_text", "n",
                       (F.col("n") / F.col("_rows")).alias("share"))
+
+
+DAILY_COLUMNS = [S.ORDER_ID, S.ARTICLE_ID, S.QUANTITY, S.WEIGHT, S.VOLUME, S.TOUR_ID, S.SLOT, S.TARGET]
+# Size of the quantile sketches, for a rank error below 0.1%, and of the distinct counts, for one of about 1%.
+QUANTILE_SIZE, DISTINCT_SIZE = 8192, 13
+
+
+def daily_summaries(picks: DataFrame, day: str, numeric: list[str] | None = None, text: tuple[str, ...] = (S.BOX_TYPE,)) -> DataFrame:
+    """What a profile of each day's picks is made of, one row per ``day`` and ``column_name``.
+
+    Counts, sums and sketches of several days can be merged, see :func:`profile_days`.  NaN counts as missing.
+    """
+    cells = [F.struct(F.lit(name).alias("column_name"), F.nanvl(F.col(name).cast("double"), F.lit(None).cast("double")).alias("number"), F.lit(None).cast("string").alias("text"))
+             for name in numeric or DAILY_COLUMNS]
+    cells += [F.struct(F.lit(name).alias("column_name"), F.lit(None).cast("double").alias("number"), F.col(name).alias("text")) for name in text]
+    value = F.coalesce("text", (F.col("number") + 0.0).cast("string"))  # minus zero is zero
+    return picks.select(day, F.inline(F.array(*cells))).groupBy(day, "column_name").agg(
+        F.count("*").alias("n_rows"), F.count_if(value.isNull()).alias("n_missing"), F.count_if(F.col("number") == 0).alias("n_zeros"),
+        F.sum("number").alias("total"), F.min("number").alias("min"), F.max("number").alias("max"),
+        F.hll_sketch_agg(value, F.lit(DISTINCT_SIZE)).alias("distinct"), F.kll_sketch_agg_double("number", F.lit(QUANTILE_SIZE)).alias("ranks"))
+
+
+def profile_days(summaries: DataFrame, numeric: list[str] | None = None, text: tuple[str, ...] = (S.BOX_TYPE,)) -> DataFrame:
+    """One row per column from the :func:`daily_summaries` of any days.
+
+    Counts, ``mean``, ``min`` and ``max`` are exact, ``n_distinct``, ``median`` and ``p90`` come from merged sketches.
+    """
+    merged = summaries.groupBy("column_name").agg(
+        *(F.sum(name).alias(name) for name in ("n_rows", "n_missing", "n_zeros", "total")), F.min("min").alias("min"), F.max("max").alias("max"),
+        F.hll_sketch_estimate(F.hll_union_agg("distinct")).alias("n_distinct"), F.kll_merge_agg_double("ranks", F.lit(QUANTILE_SIZE)).alias("ranks"))
+    counted = F.col("n_rows") - F.col("n_missing")
+    number = ~F.col("column_name").isin(*text)
+
+    def quantile(share: float) -> Column:
+        return F.when(number & (counted > 0), F.kll_sketch_get_quantile_double("ranks", F.lit(share)))
+
+    # Columns stay in the profile of days without picks.
+    names = summaries.sparkSession.createDataFrame([(name,) for name in [*(numeric or DAILY_COLUMNS), *text]], "column_name string")
+    merged = names.join(merged, "column_name", "left").fillna(0, ["n_rows", "n_missing", "n_zeros", "n_distinct"])
+    return merged.select("column_name", "n_rows", "n_missing", F.when(number, F.col("n_zeros")).alias("n_zeros"), "n_distinct",
+                         F.try_divide("total", counted).alias("mean"), "min", "max", quantile(0.5).alias("median"), quantile(0.9).alias("p90"))

@@ -69,39 +69,51 @@ def hourly_box_stats(picks: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_picks"), F.avg(S.TARGET).alias("mean_seconds"), F.max(S.TARGET).alias("max_seconds"))
 
 
+def merge_by_day(spark: SparkSession, state: str, deliveries: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Merge deliveries into the tables below ``state``; return the days (``_day``) whose picks changed, and these days' current picks.
+
+    One table holds the winning deliveries, a second one the cleaned picks by day.  A batch
+    changes only its own picks there: where they were before, which is stored ahead of the
+    merge, and where they are now.  Other history is not read.  A batch that is merged again after a stop gives the same.
+    """
+    by_day = KeyedTable(spark, f"{state}/by_day", ("_day", S.PICK_ID), ("_batch",), blocks="_day")
+    place, day = f"_day date, {S.PICK_ID} long", F.to_date(S.START).alias("_day")
+    table, before = deliveries_table(spark, state), f"{state}/days_before/batch={batch_id}"
+    rows = deliveries.drop(S.UNNAMED).persist()
+    try:
+        picks = rows.select(S.PICK_ID).distinct()
+        if not table.holds(batch_id):
+            known = table.read(picks)
+            old = spark.createDataFrame([], place) if known is None else clean_picks(known).select(day, S.PICK_ID)
+            old.write.mode("overwrite").parquet(before)
+            table.merge(rows, tag=batch_id)
+        now = current_from_state(spark, state, picks).select(day, *S.PICK_COLUMNS, S.START, S.TARGET)
+        left = spark.read.schema(place).parquet(before).join(now, ["_day", S.PICK_ID], "left_anti")  # rows without a start: no longer on that day
+        changes = now.unionByName(left, allowMissingColumns=True).withColumn("_batch", F.lit(batch_id).cast("long")).checkpoint()
+        by_day.merge(changes, tag=batch_id)
+    finally:
+        rows.unpersist()
+    days = changes.select("_day").distinct()
+    return days, by_day.read(days).where(F.col(S.START).isNotNull()).drop("_batch")
+
+
+def replace_days(rows: DataFrame, days: DataFrame, path: str) -> None:
+    """Replace the partitions of ``days`` in a table stored by ``_day``.
+
+    Each day gets an empty row too, so that one without rows is still replaced.
+    """
+    rows.unionByName(days, allowMissingColumns=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_day").parquet(path)
+
+
 def hourly_stats_stream(spark: SparkSession, source: str, schema, state: str, stats: str, checkpoint: str,
                         max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Keep hourly box-type stats current, late deliveries and corrections included.
 
-    A second table holds the picks by day.  A batch changes only its own picks there: where
-    they were before, which is stored ahead of the merge, and where they are now.  Then the
-    days touched are summed up again, from their blocks of that table, and only their
-    partitions of the stats are replaced.  Other history is not read.
+    Each batch sums up again the days that it touches, and only their partitions of the stats are replaced.
     """
-    by_day = KeyedTable(spark, f"{state}/by_day", ("_day", S.PICK_ID), ("_batch",), blocks="_day")
-    place = f"_day date, {S.PICK_ID} long"
-
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        table, before = deliveries_table(spark, state), f"{state}/days_before/batch={batch_id}"
-        rows = batch.drop(S.UNNAMED).persist()
-        try:
-            picks = rows.select(S.PICK_ID).distinct()
-            if not table.holds(batch_id):
-                known = table.read(picks)
-                old = spark.createDataFrame([], place) if known is None else clean_picks(known).select(F.to_date(S.START).alias("_day"), S.PICK_ID)
-                old.write.mode("overwrite").parquet(before)
-                table.merge(rows, tag=batch_id)
-            now = current_from_state(spark, state, picks).select(F.to_date(S.START).alias("_day"), S.PICK_ID, S.START, S.BOX_TYPE, S.TARGET)
-            left = spark.read.schema(place).parquet(before).join(now, ["_day", S.PICK_ID], "left_anti")  # rows without a start: no longer on that day
-            changes = now.unionByName(left, allowMissingColumns=True).withColumn("_batch", F.lit(batch_id).cast("long")).checkpoint()
-            by_day.merge(changes, tag=batch_id)
-        finally:
-            rows.unpersist()
-        affected = changes.select("_day").distinct()
-        current = by_day.read(affected).where(F.col(S.START).isNotNull())
-        # one marker row per touched day, so a day whose picks all disappeared is still rewritten
-        out = hourly_box_stats(current).withColumn("_day", F.to_date("hour_start")).unionByName(affected, allowMissingColumns=True)
-        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_day").parquet(stats)
+        days, current = merge_by_day(spark, state, batch, batch_id)
+        replace_days(hourly_box_stats(current).withColumn("_day", F.to_date("hour_start")), days, stats)
     return _start(_stream(spark, source, schema, max_files), refresh, checkpoint, available_now)
 
 
