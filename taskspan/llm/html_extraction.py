@@ -24,7 +24,7 @@ from taskspan.llm.batches import text_blocks
 SCHEMA = "page_id long, url string, text string"
 
 # Comments, declarations and tags, also cut off at the end of a page.
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)(?:>|\Z)""", re.S)
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)""", re.S)
 _CLASSES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 # Elements without content, elements that don't end a block, and elements whose content is no text.
@@ -35,6 +35,11 @@ NO_TEXT = frozenset("script style template noscript textarea select option butto
 RAW = frozenset("script style textarea title noscript iframe".split())
 
 
+# An open paragraph ends where one of these begins.
+ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup "
+                           "hr main menu nav ol p pre section table ul".split())
+
+
 class Block(NamedTuple):
     """One run of text, the names of its ancestors, and how much of it is links."""
 
@@ -73,6 +78,8 @@ def leaf_blocks(html: str) -> Iterator[Block]:
             yield from finish()
         elif tag in ("br", "img", "wbr"):
             texts.append(" " if tag == "br" else "")
+        if not closing and tag in ENDS_PARAGRAPH and any(name == "p" for name, _ in opened):
+            del opened[max(depth for depth, (name, _) in enumerate(opened) if name == "p"):]
         if closing:
             for depth in range(len(opened) - 1, -1, -1):
                 if opened[depth][0] == tag:
@@ -83,9 +90,6 @@ def leaf_blocks(html: str) -> Iterator[Block]:
             at = end.start() if end else len(html)
             opened.append((tag, tag))
         elif tag not in VOID:
-            if tag in ("p", "li", "td", "tr", "dt", "dd", "option") and any(name == tag for name, _ in opened):
-                if tag == "p":  # a paragraph ends where the next begins
-                    del opened[max(i for i, (name, _) in enumerate(opened) if name == "p"):]
             words = " ".join("".join(groups) for groups in _CLASSES.findall(attributes)) if attributes else ""
             mark = " data-main" * ("data-main" in attributes) + " data-rest" * ("data-rest" in attributes)
             opened.append((tag, f"{tag} {words.lower()}{mark}".strip()))

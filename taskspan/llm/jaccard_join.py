@@ -29,6 +29,8 @@ from taskspan.llm.words import mix, shingle_sets
 
 SHINGLES_PER_PART = 1_000_000
 BITMAP_WORDS = 16
+# Shingles are compared by 48 bits of their hashes; two sets of a million each have one more in common by chance once in hundreds of pairs.
+SHINGLE_BITS = np.uint64(2**48 - 1)
 SETS_SCHEMA = "doc_id long, n_shingles long, set_id long"
 PARTS_SCHEMA = "part int, set_ids binary, sizes binary, counts binary, shingles binary"
 SHARED_SCHEMA = "bucket int, set_ids binary, sizes binary, shingles binary, spread binary"
@@ -59,7 +61,7 @@ def _dealt_shingles(texts: DataFrame, parts: int) -> DataFrame:
             sets = {_set_id(x): x for x in shingle_sets(block) if len(x)}  # copies within a block count once
             if not sets:
                 continue
-            shingles, sizes = np.concatenate(list(sets.values())), np.array([len(x) for x in sets.values()], np.int64)
+            shingles, sizes = np.concatenate(list(sets.values())) & SHINGLE_BITS, np.array([len(x) for x in sets.values()], np.int64)
             owner, part = np.repeat(np.arange(len(sets)), sizes), (shingles % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             ends = np.searchsorted(part[order], np.arange(parts), "right")
@@ -67,7 +69,7 @@ def _dealt_shingles(texts: DataFrame, parts: int) -> DataFrame:
             for number, (start, end) in enumerate(zip([0, *ends[:-1].tolist()], ends.tolist())):
                 if end > start:
                     here, counts = np.unique(owner[order[start:end]], return_counts=True)
-                    rows.append((number, ids[here].tobytes(), sizes[here].tobytes(), counts.tobytes(), shingles[order[start:end]].tobytes()))
+                    rows.append((number, ids[here].tobytes(), sizes[here].tobytes(), counts.tobytes(), _packed(shingles[order[start:end]])))
             yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=["part", "set_ids", "sizes", "counts", "shingles"]),
                                              schema=pa.schema([("part", pa.int32())] + [(n, pa.binary()) for n in ("set_ids", "sizes", "counts", "shingles")]))
 
@@ -78,6 +80,16 @@ def _joined(column: pd.Series, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(column), kind)
 
 
+def _packed(shingles: np.ndarray) -> bytes:
+    """48-bit hashes as 6 bytes each."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _unpacked(column: pd.Series) -> np.ndarray:
+    packed = _joined(column, np.uint8).reshape(-1, 6)
+    return np.pad(packed, ((0, 0), (0, 2))).view("<u8").ravel()
+
+
 def candidate_sets(texts: DataFrame, total_shingles: int, threshold: float) -> DataFrame:
     """Sets that may have a similar other one, with the shingles that they share with any and their prefix."""
     parts = max(1, total_shingles // SHINGLES_PER_PART)
@@ -85,7 +97,7 @@ def candidate_sets(texts: DataFrame, total_shingles: int, threshold: float) -> D
     def keep_shared(rows: pd.DataFrame) -> pd.DataFrame:
         counts = _joined(rows["counts"], np.int64)
         sets = np.repeat(_joined(rows["set_ids"], np.int64), counts)
-        sizes, shingles = np.repeat(_joined(rows["sizes"], np.int64), counts), _joined(rows["shingles"], np.uint64)
+        sizes, shingles = np.repeat(_joined(rows["sizes"], np.int64), counts), _unpacked(rows["shingles"])
         order = np.lexsort((sets, shingles))
         sets, sizes, shingles = sets[order], sizes[order], shingles[order]
         new = np.append(True, (shingles[1:] != shingles[:-1]) | (sets[1:] != sets[:-1]))  # copies in other blocks count once

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from taskspan.llm.batches import text_blocks
 
+# Tasks that count the n-grams of the sample.
+COUNTING_TASKS = 6
 ORDER = 4
 UNDETERMINED = "und"
 SCHEMA = "doc_id long, language string, cross_entropy double, score double, accepted boolean"
@@ -166,29 +168,26 @@ def _fit_logistic(inputs: np.ndarray, right: np.ndarray, penalty: float = 0.1) -
     return tuple(weights.tolist())
 
 
-def fit(labelled: DataFrame, rows_per_language: int = 300, most_languages: int = 200,
+def fit(labelled: DataFrame, rows_per_language: int = 300,
         rejected_share: float = 0.005) -> LanguageModels | None:
     """Learn the models from ``text`` and ``lang``; None if there is nothing to learn from.
 
-    Counts at most ``rows_per_language`` texts of a language, chosen by a hash,
-    of the ``most_languages`` languages with most rows.  A quarter of them sets
+    Every language is learnt, from at most ``rows_per_language`` of its texts, chosen
+    by a hash.  A quarter of them sets
     the score: a logistic regression on the lead over the second-best language
     and on the fit of the best.  ``reject_below`` is the score that this share
     of those rows stays under.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text", "lang")
-    languages = (usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
-                 .orderBy("lang").toPandas()["lang"].tolist())
-    if not languages:
-        return None
     # Salted, so that no task sorts all rows of a frequent language.
-    ranked = usable.select("text", "lang", F.xxhash64("text").alias("mark")).where(F.col("lang").isin(languages))
+    ranked = usable.select("text", "lang", F.xxhash64("text").alias("mark"))
     marks = (ranked.groupBy("lang", F.pmod(F.col("mark"), F.lit(64)).alias("salt"))
              .agg(F.slice(F.sort_array(F.collect_set("mark")), 1, rows_per_language).alias("marks"))
              .groupBy("lang").agg(F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("marks")))), 1, rows_per_language).alias("marks"))
              .select("lang", F.explode("marks").alias("mark")))
     chosen = ranked.join(F.broadcast(marks), ["lang", "mark"]).dropDuplicates(["lang", "mark"])
-    counted = (chosen.where(F.pmod("mark", F.lit(4)) != 0).select("lang", "text").mapInArrow(_count_grams, "lang string, gram string, count long")
+    # The sample is small, and a few tasks find most n-grams of a language together.
+    counted = (chosen.where(F.pmod("mark", F.lit(4)) != 0).select("lang", "text").coalesce(COUNTING_TASKS).mapInArrow(_count_grams, "lang string, gram string, count long")
                .groupBy("lang", "gram").agg(F.sum("count").alias("count")).orderBy("lang", "gram").toPandas())
     tables = {lang: _log_probabilities(rows.set_index("gram")["count"]) for lang, rows in counted.groupby("lang")}
     names = tuple(tables)
