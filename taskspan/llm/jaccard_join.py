@@ -150,7 +150,7 @@ def _verified(pairs: DataFrame, candidates: DataFrame, percent: int) -> DataFram
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(check, "a long, b long")
 
 
-def _links(candidates: DataFrame, percent: int, leader_rounds: int = 2) -> DataFrame:
+def _links(candidates: DataFrame, percent: int, leader_rounds: int = 4) -> DataFrame:
     """Enough verified links between sets to connect every group; each true group is connected, and no other."""
     fits = f"least(size, other_size) * 100 >= greatest(size, other_size) * {percent}"
     keys = candidates.select("set_id", "size", F.explode("prefix").alias("key"))
