@@ -59,6 +59,25 @@ def test_base_scores_are_exact(spark, odd_documents):
     assert all(r["train_tokens"] == total and r["score"] < 0 for r in got)
 
 
+def test_scores_are_close_to_those_of_exact_bigram_counts(spark, monkeypatch):
+    import random
+    random.seed(5)
+    monkeypatch.setattr(language_model, "SLICE_BYTES", 20_000)  # several slices
+    texts = [" ".join(WORDS[int(random.paretovariate(0.6)) % 400] for _ in range(random.randrange(60))) for _ in range(600)]
+    tokens = [[*text.split(), None] for text in texts]
+    words = Counter(word for found in tokens for word in found)
+    pairs = Counter(pair for found in tokens for pair in zip([None, *found], found))
+    total = sum(words.values())
+
+    def exact(found):
+        return sum(math.log10((pairs[before, word] + 500 * words[word] / (total + 1)) / (words[before] + 500)) for before, word in zip([None, *found], found))
+
+    got = language_model.score(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4), "true").collect()
+    assert len(got) == len(texts) and all(r["train_tokens"] == total for r in got)
+    # A level stands for counts up to twice as high, which moves a token's score by a few hundredths.
+    assert all(abs(r["score"] - exact(tokens[r["doc_id"]])) < 0.05 * r["n_tokens"] + 0.2 for r in got)
+
+
 def test_words_and_bigrams_seen_once_count_in_a_large_corpus(spark):
     long = spark.range(10).select("id", F.expr("repeat('so ', 900000)").alias("text"))
     short = spark.createDataFrame([(10, "red fox"), (11, "red fox"), (12, "fox red"), (13, "grey cat")], "id long, text string")
