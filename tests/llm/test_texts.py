@@ -116,6 +116,44 @@ def test_passages_are_found_in_any_case_and_with_marks(spark):
     assert sorted((r["doc_id"], r["item_id"], r["similarity"]) for r in found) == [(1, 7, 1.0), (2, 7, 1.0)]
 
 
+def test_changed_passages_are_found_down_to_the_limit(spark, monkeypatch):
+    import random
+    random.seed(3)
+    passages, docs, expected = [], [], set()
+    for number in range(500):  # passages made up for the test, with words replaced at the end or in one place
+        passage = [random.choice(WORDS) + random.choice("abcdefgh") for _ in range(random.choice([25, 40, 40, 90, 200]))]
+        changed, first = list(passage), random.choice([0, random.randrange(len(passage))])
+        for at in range(random.randrange(1, len(passage) // 5)):
+            changed[first - at - 1] = f"new{at}"
+        passages.append((number, " ".join(passage)))
+        docs.append((number, " ".join(["before"] * random.randrange(9) + changed + ["after", "it"])))
+        kept, size = shingles(" ".join(passage)), len(passage) - 4
+        both = len(kept & shingles(" ".join(changed)))
+        if both >= 0.75 * (2 * size - both):
+            expected.add((number, number))
+    frame, benchmark = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(passages * 2, "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["similarity"] for r in decontamination.find_passages(frame, benchmark).collect()}
+    assert 200 < len(expected) < 450 and len(expected - set(found)) <= 1
+    assert all(a == b and similarity >= 0.75 for (a, b), similarity in found.items())
+    monkeypatch.setattr(decontamination, "ITEMS_PER_BLOCK", 400)
+    assert found == {(r["doc_id"], r["item_id"]): r["similarity"] for r in decontamination.find_passages(frame, benchmark).collect()}
+
+
+def test_shingles_of_several_passages_weigh_the_same_in_any_blocks(spark, monkeypatch):
+    opening = " ".join(f"o{i}" for i in range(12))
+    benchmark = spark.createDataFrame([(i, f"{opening} " + " ".join(f"p{i}x{j}" for j in range(20))) for i in range(6)] + [(7, ""), (8, None)], "item_id long, text string")
+    docs = spark.createDataFrame([(1, f"{opening} " + " ".join(f"p2x{j}" for j in range(18)) + " and more"), (2, opening), (3, None), (None, "")], "doc_id long, text string")
+
+    def found():
+        return sorted((r["doc_id"], r["item_id"], r["similarity"]) for r in decontamination.find_passages(docs, benchmark).collect())
+
+    whole = found()
+    assert [row[:2] for row in whole] == [(1, 2)]
+    monkeypatch.setattr(decontamination, "ITEMS_PER_BLOCK", 2)
+    assert found() == whole
+    assert decontamination.find_passages(docs, benchmark.limit(0)).count() == decontamination.find_passages(docs.limit(0), benchmark).count() == 0
+
+
 def test_main_text_leaves_out_everything_else(spark):
     field = html_extraction.fit(labelled_pages.pages())
     page = ("<body><nav><ul><li><a href='/'>Home</a></li></ul></nav><article><h1>A  title</h1><p>One &amp; two\n three.<p>Four<br>five.</article>"
