@@ -28,8 +28,8 @@ from taskspan.llm.words import mix, word_hashes
 
 BITS_PER_ENTRY = 16
 PROBES = 4
-BLOCK_BYTES = 16_000_000  # text that a task holds as hashes at a time
-SLICE_BYTES = 64_000_000  # text behind one slice
+BLOCK_BYTES = 8_000_000  # text that a task holds as hashes at a time
+SLICE_BYTES = 16_000_000  # text behind one slice
 LEVELS = 48
 END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end of a text
 COUNTS_SCHEMA = "part int, words binary, word_counts binary, bigrams binary, bigram_counts binary"
@@ -179,7 +179,7 @@ def score(frame: DataFrame, trains: str, id_column: str = "doc_id", text_column:
     context = frame.sparkSession.sparkContext
     slices, different, total, sums = {}, 0, 0, np.zeros((2, LEVELS))
     for row in filter_slices(training, parts).checkpoint().toLocalIterator():
-        slices[row["part"]] = context.broadcast((bytes(row["words"]), bytes(row["word_counts"]), bytes(row["bits"])))
+        slices[row["part"]] = context.broadcast((row["words"], row["word_counts"], row["bits"]))
         different += len(row["words"]) // 8
         total += int(np.frombuffer(row["word_counts"], np.uint64).sum())
         sums += np.frombuffer(row["sums"]).reshape(2, LEVELS)
