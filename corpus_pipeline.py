@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from taskspan.llm import byte_bpe, decontamination, jaccard_join, personal_data, toxicity
 from taskspan.llm.batches import id_remainder
-from taskspan.llm.queries import sample_by_id, tokenizer_file
+from taskspan.llm.queries import tokenizer_file
 from taskspan.session import checkpoint_root, new_work_dir
 from taskspan.tables import read_table
 
@@ -46,7 +46,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in the texts by its kind, and update their lengths."""
     checkpoint_root(spark)
-    found = personal_data.find(docs, personal_data.fit(sample_by_id(docs, 20_000)))
+    found = personal_data.find(docs, personal_data.fit(docs))
     clean = found.withColumn("text", personal_data.redact(F.col("text"), F.col("spans")))
     return clean.withColumn("n_chars", F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("n_chars")).cast("long")).select(*docs.columns)
 

@@ -39,7 +39,7 @@ WIDE = {
 OTHER_NUMBERS = ("2024-03-17", "17.03.2024", "03/17/2024", "2024-03-17 10", "17.03.2024 10", "1998-2004", "1998 - 2004", "1 250 000", "12.500.000", "12 500 000 000",
                  "978-3-16-148410-0", "3-16-148410-0", "3.14159265", "1250000", "1710670000", "17106700001", "171067000012", "1710670000123", "42", "2024")
 PRICES = ("3 @ 1.50", "12 @ 4.99", "100 @ 0.25", "2 @ 1.250.00")  # these look like addresses
-# Formats to learn from where a sample has few of its own.
+# Formats to learn from where texts have few of their own.
 EXAMPLES = ("jo.do@mail.example.com", "info@example.org", "a@b.org", "x.y@z.example", "+1 (555) 010-9999", "+44 20 7946 0958", "+49 30 1234567", "+33 1 23 45 67 89")
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 SPANS = "array<struct<start:int,kind:int,end:int,found:string>>"
@@ -174,20 +174,20 @@ def _examples(texts: DataFrame) -> DataFrame:
     personal = with_forms(confirmed, _rewritten(span), 1.0)
     others = with_forms(confirmed, F.when(F.col("span.kind") == 0, F.array(*map(F.lit, PRICES))).otherwise(F.array(*map(F.lit, OTHER_NUMBERS))), 0.0)
     # A number that is grouped as phone numbers are may well be one, so it says nothing about the others.
-    grouped = personal.select(shape.alias("shape")).where("shape rlike '[^9]'").distinct()
+    grouped = personal.where("span.kind = 3").select(shape.alias("shape")).where("shape rlike '[^9]'").distinct()
     numbers = (spans.where((F.col("span.kind") == 3) & ~_overlaps(span, F.col("strict"))).withColumn("shape", shape)
-               .join(F.broadcast(grouped), "shape", "left_anti").select("part", F.lit(0.0).alias("label"), "span"))
+               .join(grouped, "shape", "left_anti").select("part", F.lit(0.0).alias("label"), "span"))
     return personal.unionByName(others).unionByName(numbers)
 
 
-def fit(sample: DataFrame, text_column: str = "text", rounds: int = 10, depth: int = 3, passed_share: float = 0.99, seed: int = 7) -> WideJudge:
-    """Learn to judge wide candidates from a bounded sample of texts.
+def fit(frame: DataFrame, text_column: str = "text", rounds: int = 10, depth: int = 3, passed_share: float = 0.99, seed: int = 7) -> WideJudge:
+    """Learn to judge wide candidates from all texts of ``frame``.
 
     Confirmed spans in rewritten forms count as personal, numbers of other sorts
     don't.  A quarter of the texts sets the thresholds: of the other numbers this
     share stays below.
     """
-    texts = sample.select(F.coalesce(F.col(f"`{text_column}`"), F.lit("")).alias("text"))
+    texts = frame.select(F.coalesce(F.col(f"`{text_column}`"), F.lit("")).alias("text"))
     known = _examples(texts).select("part", "label", F.col("span.kind").alias("kind"),
                                     *[column.alias(name) for name, column in span_features(F.col("span")).items()]).checkpoint()
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(known.where("part > 0"))

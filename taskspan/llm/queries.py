@@ -104,12 +104,6 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     return html_extraction.extract(read_table(spark, folder, "pages"), field).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def sample_by_id(documents: DataFrame, most_rows: int) -> DataFrame:
-    """At most ``most_rows`` ids, chosen by a hash, with their rows."""
-    ids = documents.where("doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
-    return documents.join(F.broadcast(ids), "doc_id")
-
-
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document.
 
@@ -119,7 +113,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """
     checkpoint_root(spark)
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    found = personal_data.find(documents, personal_data.fit(sample_by_id(documents, 20_000)))
+    found = personal_data.find(documents, personal_data.fit(documents))
     counts = [personal_data.count_kind("strict", kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(personal_data.spans_as_text(F.col("strict")), 256).alias("base_sha256"),
                         personal_data.spans_as_text(F.col("spans")).alias("spans"))

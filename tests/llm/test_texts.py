@@ -6,7 +6,7 @@ import corpus_pipeline
 import pytest
 from pyspark.sql import functions as F
 from taskspan.llm import (decontamination, html_extraction, jaccard_join, labelled_pages, language_id, language_model, personal_data,
-                          toxicity)
+                          queries, toxicity)
 
 WORDS = [f"w{i}" for i in range(400)]
 
@@ -108,6 +108,20 @@ def test_disguised_addresses_and_local_phone_numbers_are_found(spark):
     assert {r["text"]: r["clean"] for r in found.select("text", personal_data.redact(F.col("text"), F.col("spans")).alias("clean")).collect()} == texts
 
 
+def test_personal_data_is_learnt_from_every_text(spark, tmp_path, monkeypatch):
+    spark.range(20_500).selectExpr("id doc_id", "concat('text ', id) text", "7L n_chars").write.parquet(f"{tmp_path}/documents.parquet")
+    learnt = []
+
+    def fit(texts):
+        learnt.append(texts.select("text").distinct().count())
+        return personal_data.WideJudge()
+
+    monkeypatch.setattr(personal_data, "fit", fit)
+    queries.personal_data_spans(spark, str(tmp_path))
+    corpus_pipeline.redact_personal_data(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    assert learnt == [20_500, 20_500]
+
+
 def test_passages_are_found_in_any_case_and_with_marks(spark):
     passage = " ".join(WORDS[:20])
     docs = spark.createDataFrame([(1, "before it " + passage.upper() + " after"), (2, re.sub(r"(w\d+)", r"\1###", passage)), (3, " ".join(WORDS[30:80])), (4, None)],
