@@ -25,3 +25,9 @@ def test_no_unpartitioned_window_over_pick_rows(spark, small):
     for line in plan.splitlines():
         if "Window [" in line and "row_number()" in line:
             assert "windowspecdefinition(" in line and "los_order_id" in line
+
+
+def test_joins_of_frequencies_carry_no_durations(spark, small):
+    plan = enriched_picks(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Join", 1)
+    assert "pick_diff_seconds" in above and "pick_diff" not in below
