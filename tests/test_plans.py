@@ -1,6 +1,8 @@
 import re
 
-from taskspan.plans import picks
+import pytest
+
+from taskspan.plans import modelling, picks
 from taskspan.plans.inputs import enriched_picks
 
 
@@ -31,3 +33,12 @@ def test_joins_of_frequencies_carry_no_durations(spark, small):
     plan = enriched_picks(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     above, below = plan.split("Join", 1)
     assert "pick_diff_seconds" in above and "pick_diff" not in below
+
+
+@pytest.mark.parametrize("job", [modelling.outlier_scores_fixed_centres])
+def test_models_store_only_the_columns_they_use(spark, small, monkeypatch, job):
+    frame, stored = type(spark.range(0)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *args, **kwargs: stored.append(df.columns) or checkpoint(df, *args, **kwargs))
+    job(spark, small)
+    assert stored and not {"source_file", "exported_at", "pick_end_date", "pick_diff"} & {name for columns in stored for name in columns}
