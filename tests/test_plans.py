@@ -35,7 +35,7 @@ def test_joins_of_frequencies_carry_no_durations(spark, small):
     assert "pick_diff_seconds" in above and "pick_diff" not in below
 
 
-@pytest.mark.parametrize("job", [modelling.outlier_scores_fixed_centres])
+@pytest.mark.parametrize("job", [modelling.outlier_scores_fixed_centres, modelling.article_baseline_scores])
 def test_models_store_only_the_columns_they_use(spark, small, monkeypatch, job):
     frame, stored = type(spark.range(0)), []
     checkpoint = frame.checkpoint
