@@ -101,6 +101,20 @@ def test_correlated_pairs_and_trend(table):
     assert (line["n"], line["slope"], line["intercept"], line["r2"], line["slope_stderr"]) == (3, 0.5, pytest.approx(0), 1.0, pytest.approx(0))
 
 
+@pytest.mark.parametrize("width", [2, 5, 12])
+def test_each_pair_of_columns_is_correlated_once_in_compiled_code(spark, width):
+    names = [f"c{at:02}" for at in range(width)]
+    rows = spark.range(200).select(*[F.when(F.col("id") % (at + 7) > 0, F.col("id") * (at + 1) + F.rand(at) * 50).alias(name) for at, name in enumerate(names)])
+    found = correlation.correlated_pairs(rows, names, 0.0)
+    got = {(row["column_a"], row["column_b"]): row["corr"] for row in found.collect()}
+    pairs = [(a, b) for a in names for b in names if a < b]
+    wanted = rows.select(*[F.corr(a, b) for a, b in pairs]).first()
+    assert found.count() == len(pairs) and [got[pair] for pair in pairs] == pytest.approx(list(wanted))
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    aggregates = [line for line in plan.splitlines() if "HashAggregate" in line and "partial_regr" in line]
+    assert aggregates and all("*(" in line for line in aggregates)
+
+
 def test_group_means_and_box_types(spark, small):
     rows = [row for row in picks.enriched_picks(spark, small).collect() if row["box_type"] is not None]
     means = {(row["group_column"], row["group_value"]) if "group_column" in row else row[0]: row for row in picks.group_mean_head_tail(spark, small).collect()}
