@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from taskspan import schema as S
 from taskspan.operators.quantiles import group_quantiles
 from taskspan.operators.ranking import top_k_per_group, with_one_row
+from taskspan.session import stored
 
 NOT_PROFILED = [S.PICK_ID, S.START, S.END, S.DIFF, S.SOURCE_FILE, S.EXPORTED_AT]
 
@@ -38,9 +39,10 @@ def _long_form(df: DataFrame, numeric: list[str], text: list[str]) -> DataFrame:
 
 
 def profile_columns(df: DataFrame, exclude: list[str] | None = None) -> DataFrame:
+    """One row per column of ``df``; its profiled columns are stored once, since every measure reads them."""
     numeric, text = profiled_columns(df, exclude)
-    cols = numeric + text
-    cells = _long_form(df, numeric, text)
+    rows = stored(df.select(*numeric, *text), "profile")
+    cells = _long_form(rows, numeric, text)
     v = F.col("value_num")
     present = F.col("value_num").isNotNull() | F.col("value_text").isNotNull()
     n = F.count(v)
@@ -55,7 +57,6 @@ def profile_columns(df: DataFrame, exclude: list[str] | None = None) -> DataFram
         .groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct"))
     quart = group_quantiles(cells.where(v.isNotNull()), ["column_name"], "value_num",
                             {"q25": 0.25, "median": 0.5, "q75": 0.75}).drop("n")
-    rows = df.select(*cols)
     dup = rows.agg(F.count(F.lit(1)).alias("_rows")).select("_rows")
     dup = with_one_row(dup, rows.distinct().agg(F.count(F.lit(1)).alias("_distinct")))
     dup = dup.select((F.col("_rows") - F.col("_distinct")).alias("duplicate_rows"))

@@ -89,6 +89,18 @@ def test_profile_of_columns(table):
     assert found["b"]["n_zeros"] == 2 and found["b"]["median"] == 2.0 and found["b"]["duplicate_rows"] == 1
 
 
+def test_profile_reads_its_input_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(100).selectExpr("double(id) a", "string(id % 3) b").mapInArrow(count, "a double, b string")
+    assert profile.profile_columns(rows).count() == 2 and read.value == 100
+
+
 def test_most_frequent_values(table):
     found = [tuple(row) for row in profile.profile_top_values(table, 1).orderBy("column_name").collect()]
     assert found == [("a", 1, 1.0, None, 1, 0.2), ("b", 1, 0.0, None, 2, 0.4), ("box_type", 1, None, "ROT", 2, 0.4), ("pick_diff_seconds", 1, 30.0, None, 2, 0.4)]
