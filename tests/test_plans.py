@@ -2,6 +2,7 @@ import re
 
 import pytest
 
+from taskspan.operators import outliers
 from taskspan.plans import modelling, picks
 from taskspan.plans.inputs import enriched_picks
 
@@ -42,3 +43,12 @@ def test_models_store_only_the_columns_they_use(spark, small, monkeypatch, job):
     monkeypatch.setattr(frame, "checkpoint", lambda df, *args, **kwargs: stored.append(df.columns) or checkpoint(df, *args, **kwargs))
     job(spark, small)
     assert stored and not {"source_file", "exported_at", "pick_end_date", "pick_diff"} & {name for columns in stored for name in columns}
+
+
+def test_outliers_store_features_by_column_and_no_distances(spark, small, monkeypatch):
+    frame, kept = type(spark.range(0)), []
+    checkpoint, stored = frame.checkpoint, modelling.stored
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *args, **kwargs: kept.append(set(df.columns)) or checkpoint(df, *args, **kwargs))
+    monkeypatch.setattr(modelling, "stored", lambda df, name: kept.append(set(df.columns)) or stored(df, name))
+    modelling.outlier_scores_fixed_centres(spark, small)
+    assert kept == [{"los_pick_id", *outliers.NUMERIC_FEATURES, "box_type"}, {"los_pick_id", "cluster", "score"}]
