@@ -3,27 +3,34 @@
 from __future__ import annotations
 
 import re
-from collections import ChainMap
 from collections.abc import Callable
-from itertools import filterfalse
+from itertools import accumulate, chain
 
 _careful_cut = re.compile(r"(?= \S)").split
-_needs_care = re.compile(r" (?!\S)|\0").search
+_needs_care = re.compile(r"\s\s|\0").search
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~\n"
 
 
 def cut_at_spaces(text: str) -> list[str]:
-    """Cut a text before every space that a non-space follows.
+    """Cut a text before every space that a non-space follows, and after single line feeds.
 
     No piece of a byte-level split pattern reaches across such a place, so the
     parts can be encoded each on its own.
     """
-    return _careful_cut(text) if _needs_care(text) else text.replace(" ", "\0 ").split("\0")
+    return _careful_cut(text) if _needs_care(text) else text.replace(" ", "\0 ").replace("\n", "\n\0").split("\0")
+
+
+def without_marks(word: str) -> str:
+    """A word without the punctuation at its end, which a split pattern parts from letters and digits; else the whole word."""
+    stem = word.rstrip(MARKS)
+    return stem if stem[-1:].isalnum() and stem[-1] < "Ԁ" else word
 
 
 class WordCache:
     """Turns texts into packed ids; calls ``encode_words`` once for the different new words of a block.
 
-    It keeps the first ``most_words`` words; later ones are encoded anew in each
+    A word with punctuation at its end gets the ids of the word without it and those of the
+    punctuation.  The cache keeps the first ``most_words`` words; later ones are encoded anew in each
     block, so that a worker's memory stays bounded.
     """
 
@@ -32,13 +39,22 @@ class WordCache:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [cut_at_spaces(text) for text in texts]
-        new: set[str] = set()
-        for parts in cut:
-            new.update(filterfalse(self.known.__contains__, parts))
-        words = list(new)
-        fresh = dict(zip(words, self.encode_words(words)))
+        words = list(chain.from_iterable(cut))
+        ids = list(map(self.known.get, words))
+        unknown = [at for at, found in enumerate(ids) if found is None]
+        fresh = self._encode_new(list({words[at] for at in unknown}))
+        for at in unknown:
+            ids[at] = fresh[words[at]]
         if len(self.known) < self.most_words:
             self.known |= fresh
-            fresh = {}
-        ids_of = ChainMap(self.known, fresh).__getitem__ if fresh else self.known.__getitem__
-        return [b"".join(map(ids_of, parts)) for parts in cut]
+        ends = list(accumulate(map(len, cut)))
+        return [b"".join(ids[start:end]) for start, end in zip([0, *ends], ends)]
+
+    def _encode_new(self, words: list[str]) -> dict[str, bytes]:
+        stems = list(map(without_marks, words))
+        marks = [word[len(stem):] for word, stem in zip(words, stems)]
+        parts = {part: self.known.get(part) for part in {*stems, *marks}}
+        new = [part for part, ids in parts.items() if ids is None]
+        parts.update(zip(new, self.encode_words(new)))
+        parts.update([(word, parts[stem] + parts[mark]) for word, stem, mark in zip(words, stems, marks) if mark])
+        return parts

@@ -6,6 +6,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from taskspan.llm import byte_bpe, token_files
+from taskspan.llm.word_cache import WordCache
 from taskspan.session import new_work_dir
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
@@ -61,3 +62,25 @@ def test_empty_tables_give_empty_results(spark, no_documents):
     assert byte_bpe.decode_ids(byte_bpe.encode_texts(no_documents, RANKS), RANKS).count() == 0
     index = token_files.write_token_files(no_documents, TOKENIZER, new_work_dir(spark, "test-ids"), end_id=2)
     assert token_files.with_global_start(index).count() == 0
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    encoded = []
+
+    def encode_words(words):
+        encoded.extend(words)
+        return [word.encode() for word in words]
+
+    cache = WordCache(encode_words)
+    texts = ["a cat. cat, cat!\ncat\n", "cat's  cat \n cat;", " ... é. \x00 cat", ""]
+    assert cache.encode(texts) + cache.encode([" cat?"]) == [text.encode() for text in [*texts, " cat?"]]
+    assert encoded.count(" cat") == 1 and not {" cat.", " cat,", " cat?"} & set(encoded)
+
+
+def test_punctuation_and_line_feeds_are_cut_where_the_libraries_cut():
+    texts = ["one.\nTwo,\n\nthree \nfour\t\n five...", "it's 'so', he'll.'s\n's 3.14%, x_y-z!\n", "\nend. \n", "Ünï. x,͸. ͸.\n a.\n\x1fb", "a\n.b .\n c."]
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.read_ranks(RANKS), special_tokens={})
+    assert [list(array("I", ids)) for ids in byte_bpe.word_encoder(library._mergeable_ranks).encode(texts)] == [library.encode_ordinary(text) for text in texts]
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    encoder, _ = token_files.word_encoder(tokenizer.to_str())
+    assert [list(array("H", ids)) for ids in encoder.encode(texts)] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
