@@ -24,6 +24,7 @@ from taskspan.llm.word_cache import WordCache
 # The split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+BLOCK_CHARS = 2_000_000  # a worker's memory grows with it, the merges' fixed cost with its inverse
 ENCODED_SCHEMA = "doc_id long, n_tokens long, token_ids binary"
 DECODED_SCHEMA = ENCODED_SCHEMA + ", decoded binary"
 
@@ -38,23 +39,24 @@ class MergeReplay:
     """Replays all merges of a rank file over many pieces of text at once."""
 
     NOTHING = 2**31 - 1  # stands beyond both ends of a piece
+    AT_ONCE = 100_000  # symbols looked up at a time, to need little memory
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.byte_ids = np.array([ranks[bytes((byte,))] for byte in range(256)], np.int64)
+        self.byte_ids = np.array([ranks[bytes((byte,))] for byte in range(256)], np.int32)
         pairs = {}
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
                 if (left := ranks.get(token[:cut])) is not None and (right := ranks.get(token[cut:])) is not None:
                     pairs[left << 32 | right] = rank
         self.pairs = np.array(sorted(pairs), np.int64)
-        self.merged = np.array([pairs[pair] for pair in self.pairs.tolist()], np.int64)
+        self.merged = np.array([pairs[pair] for pair in self.pairs.tolist()], np.int32)
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of what two neighbours merge into, -1 if they don't."""
-        wanted = left << 32 | right
+        wanted = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == wanted, self.merged[at], -1)
+        return np.where(self.pairs[at] == wanted, self.merged[at], np.int32(-1))
 
     @staticmethod
     def _enter(places: list[list[np.ndarray]], positions: np.ndarray, ranks: np.ndarray) -> None:
@@ -70,17 +72,18 @@ class MergeReplay:
         """Ids of each piece as little-endian unsigned 32-bit integers."""
         if not pieces:
             return []
-        symbols = np.append(self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)], self.NOTHING)
+        symbols = np.append(self.byte_ids[np.frombuffer(b"".join(pieces), np.uint8)], np.int32(self.NOTHING))
         nowhere = len(symbols) - 1
         ends = np.cumsum([len(piece) for piece in pieces])
-        before, after = np.arange(-1, nowhere), np.arange(1, nowhere + 2)
+        before, after = np.arange(-1, nowhere, dtype=np.int32), np.arange(1, nowhere + 2, dtype=np.int32)
         before[np.append(0, ends)] = after[ends - 1] = after[nowhere] = nowhere
         stands = np.ones(nowhere + 1, bool)
 
         # The inverted index: for each rank the positions of the pairs that merge into it.
         places: list[list[np.ndarray]] = [[] for _ in range(int(self.merged.max(initial=0)) + 1)]
-        pair_rank = self._rank(symbols, symbols[after])
-        self._enter(places, np.arange(len(symbols)), pair_rank)
+        pair_rank = np.concatenate([self._rank(symbols[at:at + self.AT_ONCE], symbols[after[at:at + self.AT_ONCE]])
+                                    for at in range(0, len(symbols), self.AT_ONCE)])
+        self._enter(places, np.arange(len(symbols), dtype=np.int32), pair_rank)
 
         disordered: set[int] = set()
         for rank, found in enumerate(places):
@@ -154,7 +157,7 @@ def encode_texts(frame: DataFrame, rank_path: str, id_column: str = "doc_id", te
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(ranks.value)
-        for rows, texts in text_blocks(batches):
+        for rows, texts in text_blocks(batches, block_chars=BLOCK_CHARS):
             ids = encoder.encode(texts)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],

@@ -1,4 +1,5 @@
 import os
+import tracemalloc
 from array import array
 
 import pyarrow as pa
@@ -84,3 +85,15 @@ def test_punctuation_and_line_feeds_are_cut_where_the_libraries_cut():
     tokenizer = Tokenizer.from_file(TOKENIZER)
     encoder, _ = token_files.word_encoder(tokenizer.to_str())
     assert [list(array("H", ids)) for ids in encoder.encode(texts)] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_merges_need_little_memory_for_each_byte():
+    replay = byte_bpe.MergeReplay({bytes((b,)): b for b in range(256)} | {b"ab": 256})
+    pieces = [b"xyzxyzxyz%d" % number for number in range(100_000)]
+    size = sum(map(len, pieces))
+    tracemalloc.start()
+    try:
+        replay.encode(pieces)
+        assert tracemalloc.get_traced_memory()[1] < 50 * size
+    finally:
+        tracemalloc.stop()
