@@ -34,6 +34,7 @@ SHINGLE_BITS = np.uint64(2**48 - 1)
 SETS_SCHEMA = "doc_id long, n_shingles long, set_id long"
 PARTS_SCHEMA = "part int, set_ids binary, sizes binary, counts binary, shingles binary"
 SHARED_SCHEMA = "bucket int, set_ids binary, sizes binary, shingles binary, spread binary"
+SIZES_FIT = "least(size, other_size) * 100 >= greatest(size, other_size) * {}"
 CANDIDATE_SCHEMA = "set_id long, size long, shared binary, prefix array<long>, bitmap array<long>"
 
 
@@ -150,9 +151,26 @@ def _verified(pairs: DataFrame, candidates: DataFrame, percent: int) -> DataFram
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(check, "a long, b long")
 
 
+def _pairs_between_groups(keys: DataFrame, candidates: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets in different groups that share a prefix shingle and may be similar.
+
+    Near copies share most of their prefix and would be paired at each of its shingles.  A pair is left out where
+    one of the two shingles before is shared as well, since it is made there or further ahead: never lost, seldom repeated.
+    """
+    bitmaps = candidates.select("set_id", "prefix", F.expr("size - length(shared) div 8").alias("unshared"),
+                                *[F.col("bitmap")[at].alias(f"w{at}") for at in range(BITMAP_WORDS)])
+    one = keys.join(bitmaps, "set_id").withColumn("earlier", F.expr("slice(reverse(array_sort(filter(prefix, shingle -> shingle < key))), 1, 2)")).drop("prefix")
+    other = one.select("key", *[F.col(name).alias(f"other_{name}") for name in one.columns if name != "key"])
+    # Every bit in which the bitmaps differ stands for a shingle that one set lacks, as do the unshared ones.
+    differing = " + ".join(["unshared + other_unshared", *(f"bit_count(w{at} ^ other_w{at})" for at in range(BITMAP_WORDS))])
+    similar = f"(200 + 2 * {percent}) * (size + other_size - ({differing})) >= 4 * {percent} * (size + other_size)"
+    wanted = f"group <> other_group and set_id < other_set_id and {SIZES_FIT.format(percent)} and {similar} and not arrays_overlap(earlier, other_earlier)"
+    return one.join(other, (one["key"] == other["key"]) & F.expr(wanted)).select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b"))
+
+
 def _links(candidates: DataFrame, percent: int, leader_rounds: int = 2) -> DataFrame:
     """Enough verified links between sets to connect every group; each true group is connected, and no other."""
-    fits = f"least(size, other_size) * 100 >= greatest(size, other_size) * {percent}"
+    fits = SIZES_FIT.format(percent)
     keys = candidates.select("set_id", "size", F.explode("prefix").alias("key"))
     groups = links = None
     for number in range(leader_rounds + 1):
@@ -164,14 +182,7 @@ def _links(candidates: DataFrame, percent: int, leader_rounds: int = 2) -> DataF
             pairs = (open_.join(leaders, "key").where("group <> leader.group").withColumn("other_size", F.col("leader.size")).where(fits)
                      .select(F.col("set_id").alias("a"), F.col("leader.set_id").alias("b")))
         else:
-            bitmaps = candidates.select("set_id", F.expr("size - length(shared) div 8").alias("unshared"), *[F.col("bitmap")[at].alias(f"w{at}") for at in range(BITMAP_WORDS)])
-            one = open_.join(leaders.select("key"), "key").join(bitmaps, "set_id")
-            other = one.select("key", *[F.col(name).alias(f"other_{name}") for name in one.columns if name != "key"])
-            # Every bit in which the bitmaps differ stands for a shingle that one set lacks, as do the unshared ones.
-            differing = " + ".join(["unshared + other_unshared", *(f"bit_count(w{at} ^ other_w{at})" for at in range(BITMAP_WORDS))])
-            similar = f"(200 + 2 * {percent}) * (size + other_size - ({differing})) >= 4 * {percent} * (size + other_size)"
-            pairs = one.join(other, (one["key"] == other["key"]) & F.expr(f"group <> other_group and set_id < other_set_id and {fits} and {similar}")) \
-                .select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b"))
+            pairs = _pairs_between_groups(open_.join(leaders.select("key"), "key"), candidates, percent)
         found = _verified(pairs.distinct(), candidates, percent).checkpoint()
         links = found if links is None else links.union(found)
         groups = components(links)

@@ -47,6 +47,17 @@ def test_groups_equal_brute_force(spark, odd_documents):
     assert sorted(map(tuple, got)) == expected
 
 
+def test_near_copies_are_not_paired_at_every_shared_shingle(spark):
+    words = [f"w{number}" for number in range(80)]
+    texts = spark.createDataFrame([(at, " ".join([*words[:at * 10], f"new{at}", *words[at * 10 + 1:]])) for at in range(8)], "doc_id long, text string")
+    candidates = jaccard_join.candidate_sets(texts, 8 * 76, 0.75).persist()
+    keys = candidates.select("set_id", "size", F.explode("prefix").alias("key"), F.col("set_id").alias("group"))
+    pairs = [tuple(sorted(row)) for row in jaccard_join._pairs_between_groups(keys, candidates, 75).collect()]
+    ids = sorted(row["set_id"] for row in candidates.collect())
+    assert set(pairs) == {(a, b) for a in ids for b in ids if a < b} and len(ids) == 8
+    assert len(pairs) < 2 * len(set(pairs))
+
+
 def test_base_scores_are_exact(spark, odd_documents):
     rows = [r for r in odd_documents.collect()]
     tokens = [[*(r["text"] or "").encode().lower().split(), None] for r in rows]
