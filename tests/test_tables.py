@@ -2,6 +2,7 @@ import datetime as dt
 import tempfile
 
 from helpers import RAW_SCHEMA, raw_row
+from taskspan import session
 from taskspan.operators.upsert import upsert_picks
 from taskspan.sources.clean_table import read_clean_csv, read_partitioned, write_clean_csv, write_partitioned
 
@@ -49,3 +50,8 @@ def test_hourly_stats_stream_drops_a_day_whose_picks_vanish(spark):
         hourly_stats_stream(spark, landing, schema, state, stats, ckpt).awaitTermination()
     out = read_hourly_stats(spark, stats).collect()
     assert [(r["hour_start"], r["n_picks"]) for r in out] == [(dt.datetime(2020, 1, 7, 11), 1)]
+
+
+def test_stored_rows_are_compressed_densely(spark):
+    rows = session.stored(spark.range(10), "numbers")
+    assert rows.count() == 10 and all(name.endswith(".zstd.parquet") for name in rows.inputFiles())
